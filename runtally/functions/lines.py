@@ -29,3 +29,10 @@ def bucket_of_local(ts: str | Column) -> Column:
     """The hour bucket of a wall-clock (``timestamp_ntz``) value, with no shift."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.date_format(ts, BUCKET_PATTERN)
+
+
+def instant_of(spark, wall_clock: str, time_zone: str = "UTC") -> Column:
+    """The instant (a ``timestamp``) at which the clock of ``time_zone`` shows ``wall_clock``."""
+    session_tz = spark.conf.get("spark.sql.session.timeZone")
+    local = F.lit(wall_clock).cast("timestamp_ntz")
+    return F.convert_timezone(F.lit(time_zone), F.lit(session_tz), local).cast("timestamp")

@@ -1,0 +1,105 @@
+"""Keyed running total on a stream, with the per-key total in checkpointed state.
+
+Streams reject analytic windows, and ``groupBy().sum()`` emits one row per key
+rather than one per record, so the total is kept by
+``applyInPandasWithState``: per micro-batch, each key's new rows are sorted by
+the running order and summed onto the key's stored (sum, count of non-nulls).
+Every record comes out once; an emitted line is never revised, and a late file
+is added when it lands.  The state lives in the query's checkpoint, so a
+restarted query continues every total where it stopped.
+
+One key's share of one micro-batch is handled by one task, so the source's
+``maxFilesPerTrigger`` bounds it; the batch jobs handle large backfills.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from runtally.operators.totals import _encode_keys
+from runtally.schema import TOTAL_COLUMN
+
+_SUM, _CNT = "__st_sum", "__st_cnt"
+_STATE_SCHEMA = "total long, counted long"
+
+
+def _pandas_dtype(dtype: T.DataType):
+    if isinstance(dtype, T.IntegerType):
+        return "Int32"
+    if isinstance(dtype, T.LongType):
+        return "Int64"
+    return None
+
+
+def _make_step(columns: list[str], dtypes: dict[str, T.DataType], value: str, order: list[str]):
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(order, kind="mergesort", ignore_index=True)
+        total, counted = state.get if state.exists else (0, 0)
+        measure = pd.to_numeric(pdf[value], errors="coerce")
+        present = measure.notna().astype("int64")
+        sums = measure.fillna(0).astype("int64").cumsum() + int(total)
+        counts = present.cumsum() + int(counted)
+        state.update((int(sums.iloc[-1]), int(counts.iloc[-1])))
+        out = pdf[columns].copy()
+        for name in columns:
+            target = _pandas_dtype(dtypes[name])
+            if target is not None:
+                out[name] = pd.array(pd.to_numeric(out[name], errors="coerce").round(), dtype=target)
+        out[_SUM] = sums.to_numpy()
+        out[_CNT] = counts.to_numpy()
+        yield out
+
+    return step
+
+
+def stream_running_total(
+    df: DataFrame,
+    keys: str | Sequence[str],
+    value: str,
+    order: Sequence[str],
+    *,
+    output: str = TOTAL_COLUMN,
+    initial: DataFrame | None = None,
+) -> DataFrame:
+    """Streaming ``df`` with ``output``, the running total of ``value`` per ``keys`` in ``order``.
+
+    Rows are ordered by micro-batch, then by ``order`` within a batch; with files
+    landing in order and ``order`` starting with the arrival columns, that is the
+    arrival order.  ``initial`` optionally holds a starting total per key (columns
+    ``keys`` plus ``output``), such as a batch backfill's final totals; it is
+    joined as a static table.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    columns = list(df.columns)
+    dtypes = {f.name: f.dataType for f in df.schema.fields}
+    out_schema = T.StructType(
+        [T.StructField(f.name, f.dataType, True) for f in df.schema.fields]
+        + [T.StructField(_SUM, T.LongType(), False), T.StructField(_CNT, T.LongType(), False)]
+    )
+    step = _make_step(columns, dtypes, value, list(order))
+    stepped = df.groupBy(*keys).applyInPandasWithState(
+        step, out_schema, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    if initial is None:
+        total = F.when(F.col(_CNT) > 0, F.col(_SUM))
+        return stepped.withColumn(output, total.cast("long")).select(*columns, output)
+    encoded = _encode_keys(initial, keys)
+    base = initial.select(
+        *[c.alias(n) for n, c in encoded.items()],
+        F.coalesce(F.col(output).cast("long"), F.lit(0)).alias("__base_sum"),
+        F.col(output).isNotNull().cast("long").alias("__base_cnt"),
+    )
+    joined = stepped.withColumns(_encode_keys(stepped, keys)).join(base, on=list(encoded), how="left")
+    base_sum = F.coalesce(F.col("__base_sum"), F.lit(0))
+    base_cnt = F.coalesce(F.col("__base_cnt"), F.lit(0))
+    total = F.when(F.col(_CNT) + base_cnt > 0, F.col(_SUM) + base_sum)
+    return joined.withColumn(output, total.cast("long")).select(*columns, output)
