@@ -13,8 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT_INT = r"\A[+-]?[0-9]+\z"
-_ONLY_COMMAS = r"\A,+\z"
-_TRAILING_COMMAS = r",+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -24,8 +22,9 @@ def _col(c: str | Column) -> Column:
 def split_fields(line: str | Column) -> Column:
     """The fields of ``line``, with trailing empty fields dropped (an empty array for only commas)."""
     line = _col(line)
-    kept = F.split(F.regexp_replace(line, _TRAILING_COMMAS, ""), ",", -1)
-    return F.when(line.rlike(_ONLY_COMMAS), F.array().cast("array<string>")).otherwise(kept)
+    stripped = F.rtrim(line, F.lit(","))
+    only_commas = (stripped == "") & (line != "")
+    return F.when(only_commas, F.array().cast("array<string>")).otherwise(F.split(stripped, ",", -1))
 
 
 def field_count(line: str | Column) -> Column:

@@ -38,6 +38,10 @@ def write_lines(
     :func:`commit_outputs` to commit several outputs together.
     """
     frame = _writer_frame(df, value, bucket)
+    if bucket:
+        # One shuffle that gathers each hour's lines into few tasks (few files per
+        # folder); adaptive execution splits an oversized hour over several tasks.
+        frame = frame.hint("rebalance", "bucket")
     writer = frame.write.mode("errorifexists").option("maxRecordsPerFile", str(max_records_per_file))
     if bucket:
         writer = writer.partitionBy("bucket")

@@ -51,8 +51,9 @@ def read_csv(
             reader = reader.option("maxFileAge", max_file_age)
     df = reader.csv(path)
     names = [f.name for f in schema.fields]
-    # Keeps every field required by the scan, so that FAILFAST checks whole lines.
-    df = df.where(F.hash(*[F.col(n) for n in names]).isNotNull())
+    # Always true (a 32-bit hash is at least the smallest int), but it reads every
+    # field, so the scan parses and FAILFAST checks whole lines whatever is selected.
+    df = df.where(F.hash(*[F.col(n) for n in names]) >= F.lit(-(2**31)))
     strings = {
         f.name: F.coalesce(F.col(f.name), F.lit(""))
         for f in schema.fields

@@ -5,6 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Table ``name`` from the folder ``tables_dir``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, tables_dir: str, name: str, *, spread: bool = True) -> DataFrame:
+    """Table ``name`` from the folder ``tables_dir``.
+
+    A table stored as a single small file scans as one task; with ``spread`` it is
+    then dealt round-robin over the session's cores so that the per-row work
+    (splitting, validation, the first window stage) runs in parallel.  A table
+    that already scans as at least that many tasks is left untouched.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
