@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, *, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Table ``name`` from the folder ``tables_dir``.
 
     A table stored as a single small file scans as one task; with ``spread`` it is
-    then dealt round-robin over the session's cores so that the per-row work
-    (splitting, validation, the first window stage) runs in parallel.  A table
-    that already scans as at least that many tasks is left untouched.
+    then dealt round-robin over the session's cores so that heavy per-row work
+    (splitting and validating lines) runs in parallel.  A table that already scans
+    as at least that many tasks is left untouched, so large tables never pay the
+    extra shuffle.  Queries whose next step is a shuffle anyway leave it off.
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     if spread:
