@@ -18,6 +18,25 @@ def render_line(label: str = LINE_LABEL, fields: list[tuple[str, str]] | None =
     return F.format_string(pattern, *[F.col(column) for _, column in fields])
 
 
+def render_line_head(label: str = LINE_LABEL, fields: list[tuple[str, str]] | None = None) -> Column:
+    """Everything of :func:`render_line` up to the last field's value (``...totalUserCount=``).
+
+    Lets a stream render the record on the JVM before its total is known and pass
+    one string, instead of every field, through the stateful step.
+    """
+    fields = fields or LINE_FIELDS
+    head = fields[:-1]
+    pattern = label + "(" + "".join(f"{name}=%s, " for name, _ in head) + f"{fields[-1][0]}="
+    return F.format_string(pattern, *[F.col(column) for _, column in head])
+
+
+def finish_line(head: str | Column, last: str | Column) -> Column:
+    """Close a line started by :func:`render_line_head` with the last field's value."""
+    head = F.col(head) if isinstance(head, str) else head
+    last = F.col(last) if isinstance(last, str) else last
+    return F.concat(head, F.coalesce(last.cast("string"), F.lit("null")), F.lit(")"))
+
+
 def bucket_of(ts: str | Column, time_zone: str = "UTC") -> Column:
     """The hour bucket ``yyyy-MM-dd--HH`` of an instant (a ``timestamp``, such as a
     file's modification time), read on the wall clock of ``time_zone``."""

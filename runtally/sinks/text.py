@@ -91,6 +91,9 @@ def start_line_stream(
     there and stop, ``{"availableNow": True}``).
     """
     frame = _writer_frame(df, value, bucket)
+    if bucket:
+        # Each micro-batch writes one file per hour folder instead of one per task.
+        frame = frame.repartition("bucket")
     writer = (
         frame.writeStream.format("text")
         .outputMode("append")

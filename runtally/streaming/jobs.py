@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from runtally.functions.lines import bucket_of, render_line
+from runtally.functions.lines import bucket_of, finish_line, render_line_head
 from runtally.operators.records import parse_lines
 from runtally.schema import KEY_COLUMN, MEASURE_COLUMN, RECORD_COLUMNS
 from runtally.sinks.text import start_line_stream
 from runtally.sources.csv import read_csv
-from runtally.sources.files import ARRIVAL, ARRIVAL_ORDER, FILE_NAME, POSITION, SPLIT
+from runtally.sources.files import ARRIVAL, ARRIVAL_ORDER, FILE_NAME, SPLIT, with_positions
 from runtally.sources.text import read_lines
 from runtally.streaming.state import stream_running_total
 
@@ -39,7 +39,12 @@ def csv_stream_records(
     max_file_age: str = DEFAULT_MAX_FILE_AGE,
 ) -> DataFrame:
     return read_csv(
-        spark, landing, streaming=True, max_files_per_trigger=max_files_per_trigger, max_file_age=max_file_age
+        spark,
+        landing,
+        streaming=True,
+        max_files_per_trigger=max_files_per_trigger,
+        max_file_age=max_file_age,
+        positions=False,
     )
 
 
@@ -52,15 +57,33 @@ def text_stream_records(
     max_file_age: str = DEFAULT_MAX_FILE_AGE,
 ) -> DataFrame:
     lines = read_lines(
-        spark, landing, streaming=True, max_files_per_trigger=max_files_per_trigger, max_file_age=max_file_age
+        spark,
+        landing,
+        streaming=True,
+        max_files_per_trigger=max_files_per_trigger,
+        max_file_age=max_file_age,
+        positions=False,
     )
-    return parse_lines(lines, "value", on_bad=on_bad, passthrough=[FILE_NAME, ARRIVAL, SPLIT, POSITION])
+    return parse_lines(lines, "value", on_bad=on_bad, passthrough=[FILE_NAME, ARRIVAL, SPLIT])
 
 
 def stream_lines(records: DataFrame, key=KEY_COLUMN, *, initial: DataFrame | None = None, bucket_tz: str = "UTC") -> DataFrame:
-    """(bucket, value) lines of streaming records with their running totals."""
-    totals = stream_running_total(records, key, MEASURE_COLUMN, ARRIVAL_ORDER, initial=initial)
-    return totals.select(bucket_of(ARRIVAL, bucket_tz).alias("bucket"), render_line().alias("value"))
+    """(bucket, value) lines of streaming records (not yet numbered) with their running totals.
+
+    Each record is rendered on the JVM up to its total, numbered in scan order, and
+    only the key, count, arrival columns and that line head go through the
+    stateful step.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    carried = [*keys, MEASURE_COLUMN, ARRIVAL, FILE_NAME, SPLIT]
+    slim = records.select(
+        *[F.col(c) for c in dict.fromkeys(carried)], render_line_head().alias("__line_head")
+    )
+    totals = stream_running_total(with_positions(slim), keys, MEASURE_COLUMN, ARRIVAL_ORDER, initial=initial)
+    return totals.select(
+        bucket_of(ARRIVAL, bucket_tz).alias("bucket"),
+        finish_line("__line_head", "total_user_count").alias("value"),
+    )
 
 
 def start_csv_usage_stream(
