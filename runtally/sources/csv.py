@@ -27,9 +27,14 @@ def read_csv(
     max_files_per_trigger: int | None = 1000,
     max_file_age: str | None = None,
     positions: bool = True,
+    check_all_fields: bool = True,
 ) -> DataFrame:
     """Rows of the CSV files in folder ``path`` with file name and arrival columns.
 
+    ``check_all_fields`` keeps a filter that makes every scan parse (and so
+    validate) whole lines.  A caller that itself reads every field on one branch
+    of its plan may turn it off, so that other branches parse only what they use.
+
     Streams take each new file once; ``max_files_per_trigger`` bounds a
     micro-batch (and so the rows one key brings to one task of the stateful step).
     ``max_file_age`` widens the stream source's window for files landing with old
@@ -53,7 +58,8 @@ def read_csv(
     names = [f.name for f in schema.fields]
     # Always true (a 32-bit hash is at least the smallest int), but it reads every
     # field, so the scan parses and FAILFAST checks whole lines whatever is selected.
-    df = df.where(F.hash(*[F.col(n) for n in names]) >= F.lit(-(2**31)))
+    if check_all_fields:
+        df = df.where(F.hash(*[F.col(n) for n in names]) >= F.lit(-(2**31)))
     strings = {
         f.name: F.coalesce(F.col(f.name), F.lit(""))
         for f in schema.fields

@@ -102,6 +102,15 @@ def test_dual_job_all_or_nothing(spark, scratch):
     assert sorted(text_totals) == sorted(["120)", "45)", "200)", "3)"])
 
 
+def test_csv_job_fails_on_malformed_line(spark, scratch):
+    landing = os.path.join(scratch, "in")
+    land(landing, "f1.csv", CLEAN_LINES[:4] + ["9,d,k,l,n,c,v,5,extra"], mtime=T1)
+    out = os.path.join(scratch, "out")
+    with pytest.raises(Exception):
+        jobs.csv_usage_job(spark, landing, out)
+    assert not os.path.exists(out)
+
+
 def test_existing_output_is_not_overwritten(spark, scratch):
     landing = os.path.join(scratch, "in")
     two_files(landing)
