@@ -10,12 +10,12 @@ line is then always parsed and checked, however the query prunes columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from runtally.schema import USAGE_SCHEMA
-from runtally.sources.files import file_columns, with_positions
+from runtally.sources.files import file_columns, landed_between, with_positions
 
 
 def read_csv(
@@ -28,10 +28,14 @@ def read_csv(
     max_file_age: str | None = None,
     positions: bool = True,
     check_all_fields: bool = True,
+    landed_before: Column | None = None,
+    landed_since: Column | None = None,
 ) -> DataFrame:
     """Rows of the CSV files in folder ``path`` with file name and arrival columns.
 
-    ``check_all_fields`` keeps a filter that makes every scan parse (and so
+    ``landed_before`` / ``landed_since`` (instants) keep only files modified before
+    / at or after them; the filter reaches the file listing, so other files are
+    never opened.  ``check_all_fields`` keeps a filter that makes every scan parse (and so
     validate) whole lines.  A caller that itself reads every field on one branch
     of its plan may turn it off, so that other branches parse only what they use.
 
@@ -55,6 +59,7 @@ def read_csv(
         if max_file_age:
             reader = reader.option("maxFileAge", max_file_age)
     df = reader.csv(path)
+    df = landed_between(df, landed_before, landed_since)
     names = [f.name for f in schema.fields]
     # Always true (a 32-bit hash is at least the smallest int), but it reads every
     # field, so the scan parses and FAILFAST checks whole lines whatever is selected.

@@ -29,6 +29,20 @@ def is_visible_name(name: str | Column) -> Column:
     return ~(name.startswith(".") | name.startswith("_") | name.contains("_COPYING_") | name.contains("/"))
 
 
+def landed_between(df: DataFrame, before: Column | None = None, since: Column | None = None) -> DataFrame:
+    """Rows of files modified before ``before`` and at or after ``since`` (instants).
+
+    Applied to a fresh scan, the filter on file metadata prunes whole files before
+    they are opened, in batch and in streams.
+    """
+    mtime = F.col("_metadata.file_modification_time")
+    if before is not None:
+        df = df.where(mtime < before)
+    if since is not None:
+        df = df.where(mtime >= since)
+    return df
+
+
 def file_columns(df: DataFrame) -> DataFrame:
     """Attach file name, arrival time and split offset from the scan's ``_metadata``."""
     return df.withColumns(

@@ -37,6 +37,7 @@ def csv_stream_records(
     *,
     max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
     max_file_age: str = DEFAULT_MAX_FILE_AGE,
+    landed_since=None,
 ) -> DataFrame:
     return read_csv(
         spark,
@@ -45,6 +46,7 @@ def csv_stream_records(
         max_files_per_trigger=max_files_per_trigger,
         max_file_age=max_file_age,
         positions=False,
+        landed_since=landed_since,
     )
 
 

@@ -72,3 +72,11 @@ def test_arrival_is_modification_time(spark, scratch):
     land(scratch, "a.csv", CLEAN_LINES[:1], mtime=1_700_000_000.25)
     (row,) = read_csv(spark, scratch).select(F.unix_millis(ARRIVAL).alias("ms")).collect()
     assert row.ms == 1_700_000_000_250
+
+
+def test_landed_window_never_opens_other_files(spark, scratch):
+    land(scratch, "old.csv", CLEAN_LINES[:2], mtime=1_000_000_000)
+    land(scratch, "new.csv", ["not,a,valid,line"], mtime=1_700_000_000)
+    cut = F.lit("2020-01-01 00:00:00").cast("timestamp")
+    assert read_csv(spark, scratch, landed_before=cut).count() == 2
+    assert read_lines(spark, scratch, landed_since=cut).count() == 1
