@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from runtally.plans import jobs
@@ -123,3 +125,47 @@ def test_dual_streams_stop_together(spark, scratch):
     assert not any(q.isActive for q in queries)
     assert read_written_lines(spark, os.path.join(scratch, "oc")).count() == 8
     assert read_written_lines(spark, os.path.join(scratch, "ot")).count() == 8
+
+
+def _render_total(line, total):
+    i, d, k, loc, hood, code, val, n = line.split(",")
+    return (
+        f"IbbWifi(id={i}, date={d}, subscriberType={k}, location={loc}, neighborHood={hood}, "
+        f"locationCode={code}, locationValue={val}, userCount={n if n else 'null'}, totalUserCount={total})"
+    )
+
+
+
+
+@settings(max_examples=4, deadline=None)
+@given(
+    cuts=st.lists(st.integers(min_value=1, max_value=15), max_size=4, unique=True),
+    per_trigger=st.integers(min_value=1, max_value=3),
+    seed=st.integers(min_value=0, max_value=10_000),
+)
+def test_stream_equals_brute_force_for_any_split(spark, cuts, per_trigger, seed):
+    """Records split into files in any way give the totals of one pass in landing order."""
+    import random
+    import tempfile
+
+    rng = random.Random(seed)
+    keys = ["Yerli", "Yabancı", "yerli", ""]
+    lines = [f"{i},2021-03-0{1 + i % 3},{rng.choice(keys)},l,n,c,v,{rng.choice(['', '0', '7', '-2', '40'])}" for i in range(16)]
+    bounds = [0, *sorted(cuts), 16]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(folder, "in")
+    for j, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        if a < b:
+            land(landing, f"part{j:02d}.csv", lines[a:b], mtime=T1 + 60 * j)
+    q = streams.start_csv_usage_stream(
+        spark, landing, os.path.join(folder, "out"), os.path.join(folder, "ck"), max_files_per_trigger=per_trigger
+    )
+    q.awaitTermination()
+    state, want = {}, []
+    for line in lines:
+        key, count = line.split(",")[2], line.split(",")[7]
+        if count:
+            state[key] = state.get(key, 0) + int(count)
+        want.append(_render_total(line, state.get(key, "null")))
+    got = sorted(r.value for r in read_written_lines(spark, os.path.join(folder, "out")).collect())
+    assert got == sorted(want)
