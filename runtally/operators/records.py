@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from runtally.functions.fields import csv_field_count, field_count, is_strict_int, split_fields, strict_int
 from runtally.functions.lines import render_line
-from runtally.schema import LINE_FIELDS, LINE_LABEL, RECORD_COLUMNS, USAGE_SCHEMA
+from runtally.schema import LINE_FIELDS, LINE_LABEL, USAGE_SCHEMA
 
 
 class InvalidLineError(RuntimeError):
@@ -141,7 +141,6 @@ def render_records(df: DataFrame, keep: Sequence[str] = (), label: str = LINE_LA
 __all__ = [
     "INVALID_LINE_MESSAGE",
     "InvalidLineError",
-    "RECORD_COLUMNS",
     "bind_columns",
     "classify_readers",
     "field_count_guard",

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import os
-import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "runtally", master: str | None = None, **conf: str) -> SparkSession:
-    """A session with adaptive execution on and the UI off.
-
-    Extra settings are passed as keyword arguments with dots replaced by
-    underscores, e.g. ``spark_sql_shuffle_partitions="8"``.
-    """
+def build_session(
+    app_name: str = "runtally", master: str | None = None, conf: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session with adaptive execution on and the UI off, plus any extra ``conf`` settings."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -24,7 +21,7 @@ def build_session(app_name: str = "runtally", master: str | None = None, **conf:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
-    settings.update({k.replace("_", "."): v for k, v in conf.items()})
+    settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -42,22 +39,3 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
     return path
-
-
-def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use the session's checkpoint folder, setting ``default`` only when none is set."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not path:
-        path = default
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
-def new_run_dir(spark: SparkSession, prefix: str) -> str:
-    """A fresh, uniquely named folder below the shared folder (created here)."""
-    path = os.path.join(shared_dir(spark), f"{prefix}-{uuid.uuid4().hex[:12]}")
-    os.makedirs(path, exist_ok=False)
-    return path

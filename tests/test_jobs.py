@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from runtally.operators.records import InvalidLineError
 from runtally.plans import jobs
 from runtally.sinks.text import read_written_lines
 from tests.helpers import CLEAN_LINES, land
@@ -80,7 +81,7 @@ def test_strict_text_job_commits_nothing(spark, scratch):
     text_in = os.path.join(scratch, "text")
     land(text_in, "f1.txt", CLEAN_LINES[:4] + ["1,d,k"], mtime=T1)
     out = os.path.join(scratch, "out")
-    with pytest.raises(Exception, match="invalid usage line"):
+    with pytest.raises(InvalidLineError, match="1,d,k"):
         jobs.text_usage_job(spark, text_in, out)
     assert not os.path.exists(out)
     assert os.listdir(scratch) == ["text"]
@@ -93,7 +94,7 @@ def test_dual_job_all_or_nothing(spark, scratch):
     two_files(csv_in)
     land(text_in, "f1.txt", CLEAN_LINES[:4] + ["not a record"], mtime=T1)
     outs = [os.path.join(scratch, "out-csv"), os.path.join(scratch, "out-text")]
-    with pytest.raises(Exception):
+    with pytest.raises(InvalidLineError):
         jobs.dual_usage_job(spark, csv_in, text_in, *outs)
     assert not any(os.path.exists(o) for o in outs)
     jobs.dual_usage_job(spark, csv_in, text_in, *outs, on_bad="drop")
