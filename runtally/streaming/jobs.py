@@ -98,10 +98,18 @@ def start_csv_usage_stream(
     trigger: dict | None = None,
     initial: DataFrame | None = None,
     max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
+    max_file_age: str = DEFAULT_MAX_FILE_AGE,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Start the CSV usage job as a stream (see the module docstring for ``trigger``)."""
-    records = csv_stream_records(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    """Start the CSV usage job as a stream (see the module docstring for ``trigger``).
+
+    ``max_file_age`` bounds how far a new file's modification time may lag behind
+    the newest one seen; the source forgets older files, which keeps its log of
+    seen files small on a folder that grows for years.
+    """
+    records = csv_stream_records(
+        spark, landing, max_files_per_trigger=max_files_per_trigger, max_file_age=max_file_age
+    )
     return start_line_stream(stream_lines(records, key, initial=initial), output, checkpoint, trigger=trigger, name=name)
 
 
@@ -114,10 +122,13 @@ def start_text_usage_stream(
     key=KEY_COLUMN,
     trigger: dict | None = None,
     max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
+    max_file_age: str = DEFAULT_MAX_FILE_AGE,
     name: str | None = None,
 ) -> StreamingQuery:
     """Start the lenient text usage job as a stream: invalid lines are dropped."""
-    records = text_stream_records(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    records = text_stream_records(
+        spark, landing, max_files_per_trigger=max_files_per_trigger, max_file_age=max_file_age
+    )
     return start_line_stream(stream_lines(records, key), output, checkpoint, trigger=trigger, name=name)
 
 
