@@ -26,6 +26,7 @@ def read_csv(
     streaming: bool = False,
     max_files_per_trigger: int | None = 1000,
     max_file_age: str | None = None,
+    max_bytes_per_trigger: str | None = None,
     positions: bool = True,
     check_all_fields: bool = True,
     landed_before: Column | None = None,
@@ -40,7 +41,8 @@ def read_csv(
     of its plan may turn it off, so that other branches parse only what they use.
 
     Streams take each new file once; ``max_files_per_trigger`` bounds a
-    micro-batch (and so the rows one key brings to one task of the stateful step).
+    micro-batch (and so the rows one key brings to one task of the stateful step),
+    or ``max_bytes_per_trigger`` (such as ``"512m"``) when files vary in size.
     ``max_file_age`` widens the stream source's window for files landing with old
     modification times.
     """
@@ -54,7 +56,9 @@ def read_csv(
         .option("encoding", "UTF-8")
     )
     if streaming:
-        if max_files_per_trigger:
+        if max_bytes_per_trigger:
+            reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
+        elif max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         if max_file_age:
             reader = reader.option("maxFileAge", max_file_age)

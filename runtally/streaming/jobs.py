@@ -37,6 +37,7 @@ def csv_stream_records(
     *,
     max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
     max_file_age: str = DEFAULT_MAX_FILE_AGE,
+    max_bytes_per_trigger: str | None = None,
     landed_since=None,
 ) -> DataFrame:
     return read_csv(
@@ -44,6 +45,7 @@ def csv_stream_records(
         landing,
         streaming=True,
         max_files_per_trigger=max_files_per_trigger,
+        max_bytes_per_trigger=max_bytes_per_trigger,
         max_file_age=max_file_age,
         positions=False,
         landed_since=landed_since,
@@ -57,12 +59,14 @@ def text_stream_records(
     on_bad: str = "drop",
     max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
     max_file_age: str = DEFAULT_MAX_FILE_AGE,
+    max_bytes_per_trigger: str | None = None,
 ) -> DataFrame:
     lines = read_lines(
         spark,
         landing,
         streaming=True,
         max_files_per_trigger=max_files_per_trigger,
+        max_bytes_per_trigger=max_bytes_per_trigger,
         max_file_age=max_file_age,
         positions=False,
     )
@@ -99,16 +103,25 @@ def start_csv_usage_stream(
     initial: DataFrame | None = None,
     max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
     max_file_age: str = DEFAULT_MAX_FILE_AGE,
+    max_bytes_per_trigger: str | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Start the CSV usage job as a stream (see the module docstring for ``trigger``).
 
+    A micro-batch takes at most ``max_files_per_trigger`` files, or at most
+    ``max_bytes_per_trigger`` bytes when that is given; this bounds the rows one
+    key brings to one task of the stateful step.
+
     ``max_file_age`` bounds how far a new file's modification time may lag behind
     the newest one seen; the source forgets older files, which keeps its log of
     seen files small on a folder that grows for years.
     """
     records = csv_stream_records(
-        spark, landing, max_files_per_trigger=max_files_per_trigger, max_file_age=max_file_age
+        spark,
+        landing,
+        max_files_per_trigger=max_files_per_trigger,
+        max_file_age=max_file_age,
+        max_bytes_per_trigger=max_bytes_per_trigger,
     )
     return start_line_stream(stream_lines(records, key, initial=initial), output, checkpoint, trigger=trigger, name=name)
 
@@ -123,11 +136,16 @@ def start_text_usage_stream(
     trigger: dict | None = None,
     max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
     max_file_age: str = DEFAULT_MAX_FILE_AGE,
+    max_bytes_per_trigger: str | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
     """Start the lenient text usage job as a stream: invalid lines are dropped."""
     records = text_stream_records(
-        spark, landing, max_files_per_trigger=max_files_per_trigger, max_file_age=max_file_age
+        spark,
+        landing,
+        max_files_per_trigger=max_files_per_trigger,
+        max_file_age=max_file_age,
+        max_bytes_per_trigger=max_bytes_per_trigger,
     )
     return start_line_stream(stream_lines(records, key), output, checkpoint, trigger=trigger, name=name)
 

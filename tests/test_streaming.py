@@ -169,3 +169,16 @@ def test_stream_equals_brute_force_for_any_split(spark, cuts, per_trigger, seed)
         want.append(_render_total(line, state.get(key, "null")))
     got = sorted(r.value for r in read_written_lines(spark, os.path.join(folder, "out")).collect())
     assert got == sorted(want)
+
+
+def test_micro_batches_bounded_by_bytes(spark, scratch):
+    landing = os.path.join(scratch, "in")
+    for j in range(4):
+        land(landing, f"f{j}.txt", CLEAN_LINES[2 * j : 2 * j + 2], mtime=T1 + j)
+    q = streams.start_text_usage_stream(
+        spark, landing, os.path.join(scratch, "out"), os.path.join(scratch, "ck"), max_bytes_per_trigger="100"
+    )
+    q.awaitTermination()
+    assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) == 4
+    totals = sorted(r.value.rsplit("=", 1)[1] for r in read_written_lines(spark, os.path.join(scratch, "out")).collect())
+    assert totals == sorted(["120)", "45)", "200)", "3)", "100)", "200)", "10)", "300)"])
