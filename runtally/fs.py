@@ -18,12 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """The fully qualified URI of ``path``, as Spark reports it in ``_metadata.file_path``."""
-    fs, jpath = _fs(spark, path)
-    return str(fs.makeQualified(jpath).toUri().toString())
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, jsrc = _fs(spark, src)
     jdst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)

@@ -182,3 +182,21 @@ def test_micro_batches_bounded_by_bytes(spark, scratch):
     assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) == 4
     totals = sorted(r.value.rsplit("=", 1)[1] for r in read_written_lines(spark, os.path.join(scratch, "out")).collect())
     assert totals == sorted(["120)", "45)", "200)", "3)", "100)", "200)", "10)", "300)"])
+
+
+def test_backfill_resumes_after_stop_between_writes(spark, scratch):
+    """Lines committed but totals not yet written: a second start writes the totals only."""
+    landing = os.path.join(scratch, "in")
+    two_files(landing)
+    batch_out, stream_out, ck = (os.path.join(scratch, n) for n in ("b", "s", "ck"))
+    cut = "2021-03-02 00:00:00"
+    jobs.csv_usage_job(spark, landing, os.path.join(scratch, "all"))
+    from runtally.functions.lines import instant_of
+
+    history = jobs.csv_records(spark, landing, landed_before=instant_of(spark, cut))
+    jobs.commit_outputs(spark, [(jobs.usage_lines(history), batch_out)])
+    q = jobs.backfill_then_stream(spark, landing, batch_out, stream_out, ck, cutoff=cut)
+    q.awaitTermination()
+    both = read_written_lines(spark, batch_out).unionByName(read_written_lines(spark, stream_out))
+    want = sorted(tuple(r) for r in read_written_lines(spark, os.path.join(scratch, "all")).collect())
+    assert sorted(tuple(r) for r in both.collect()) == want
