@@ -40,10 +40,13 @@ def csv_stream_records(
     max_bytes_per_trigger: str | None = None,
     landed_since=None,
 ) -> DataFrame:
+    """Typed records of new CSV files; the stream jobs render every field, so each
+    line is parsed and checked whole without the reader's extra guard."""
     return read_csv(
         spark,
         landing,
         streaming=True,
+        check_all_fields=False,
         max_files_per_trigger=max_files_per_trigger,
         max_bytes_per_trigger=max_bytes_per_trigger,
         max_file_age=max_file_age,

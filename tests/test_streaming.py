@@ -200,3 +200,14 @@ def test_backfill_resumes_after_stop_between_writes(spark, scratch):
     both = read_written_lines(spark, batch_out).unionByName(read_written_lines(spark, stream_out))
     want = sorted(tuple(r) for r in read_written_lines(spark, os.path.join(scratch, "all")).collect())
     assert sorted(tuple(r) for r in both.collect()) == want
+
+
+def test_csv_stream_fails_on_malformed_line(spark, scratch):
+    landing = os.path.join(scratch, "in")
+    land(landing, "a.csv", CLEAN_LINES[:2] + ["3,d,k,l,n,c,v,5,extra"], mtime=T1)
+    q = streams.start_csv_usage_stream(spark, landing, os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert q.exception() is not None
