@@ -9,7 +9,7 @@ anything in a sub-folder.
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
@@ -58,9 +58,9 @@ def with_positions(df: DataFrame) -> DataFrame:
     """Attach ``_pos``, increasing with row position inside each split.
 
     A batch scan uses ``monotonically_increasing_id`` (JVM side).  Streams reject
-    that expression, so there a vectorised pass numbers the rows of each
-    partition in scan order; it runs before any shuffle, where the order is the
-    file's own.
+    that expression, so there an Arrow pass numbers the rows of each partition in
+    scan order (record batches go through untouched, with one column added); it
+    runs before any shuffle, where the order is the file's own.
     """
     if not df.isStreaming:
         return df.withColumn(POSITION, F.monotonically_increasing_id())
@@ -68,12 +68,13 @@ def with_positions(df: DataFrame) -> DataFrame:
 
     def number(batches):
         seen = 0
-        for pdf in batches:
-            pdf[POSITION] = pd.RangeIndex(seen, seen + len(pdf), dtype="int64")
-            seen += len(pdf)
-            yield pdf
+        for batch in batches:
+            n = batch.num_rows
+            positions = pa.array(range(seen, seen + n), type=pa.int64())
+            seen += n
+            yield pa.RecordBatch.from_arrays([*batch.columns, positions], names=[*batch.schema.names, POSITION])
 
-    return df.mapInPandas(number, schema)
+    return df.mapInArrow(number, schema)
 
 
 def landing_order() -> list[str]:
