@@ -35,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     text.add_argument("landing")
     text.add_argument("output")
     text.add_argument("--key", default="subscriber_type")
-    text.add_argument("--on-bad", choices=["fail", "drop"], default="fail")
+    text.add_argument("--on-bad", choices=["fail", "drop", "null"], default="fail")
 
     dual = sub.add_parser("dual-job", help="both batch jobs, committed together")
     for name in ("csv_landing", "text_landing", "csv_output", "text_output"):

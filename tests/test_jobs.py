@@ -119,3 +119,16 @@ def test_existing_output_is_not_overwritten(spark, scratch):
     os.makedirs(out)
     with pytest.raises(FileExistsError):
         jobs.csv_usage_job(spark, landing, out)
+
+
+def test_text_job_null_policy_keeps_wrong_length_lines(spark, scratch):
+    text_in = os.path.join(scratch, "text")
+    land(text_in, "f1.txt", CLEAN_LINES[:2] + ["1,d,k", ""], mtime=T1)
+    out = os.path.join(scratch, "out")
+    jobs.text_usage_job(spark, text_in, out, on_bad="null")
+    values = sorted(r.value for r in read_written_lines(spark, out).collect())
+    empty = (
+        "IbbWifi(id=null, date=null, subscriberType=null, location=null, neighborHood=null, "
+        "locationCode=null, locationValue=null, userCount=null, totalUserCount=null)"
+    )
+    assert values.count(empty) == 2 and len(values) == 4
