@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -211,3 +213,16 @@ def test_csv_stream_fails_on_malformed_line(spark, scratch):
     except Exception:
         pass
     assert q.exception() is not None
+
+
+def test_one_failing_stream_stops_the_other(spark, scratch):
+    csv_in, text_in = os.path.join(scratch, "csv"), os.path.join(scratch, "text")
+    land(csv_in, "a.csv", CLEAN_LINES[:2] + ["3,d,k,l,n,c,v,5,extra"], mtime=T1)
+    land(text_in, "f1.txt", CLEAN_LINES, mtime=T1)
+    failing = streams.start_csv_usage_stream(spark, csv_in, os.path.join(scratch, "oc"), os.path.join(scratch, "kc"))
+    running = streams.start_text_usage_stream(
+        spark, text_in, os.path.join(scratch, "ot"), os.path.join(scratch, "kt"), trigger={"processingTime": "1 second"}
+    )
+    with pytest.raises(Exception):
+        streams.run_together(spark, [failing, running])
+    assert not running.isActive and not failing.isActive
