@@ -181,20 +181,26 @@ def start_csv_row_stream(
     )
 
 
-def run_together(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
-    """Wait for every query to end; if one fails, stop the others and raise its error."""
+def run_together(spark: SparkSession, queries: Sequence[StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Wait for every query to end; if one fails, stop the others and raise its error.
+
+    Only the given queries are watched (not the session's other streams, nor
+    failures they had earlier).
+    """
     running = list(queries)
     try:
-        while any(q.isActive for q in running):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
-            for q in running:
-                if not q.isActive and q.exception() is not None:
-                    raise q.exception()
+        while True:
+            for query in running:
+                if not query.isActive and query.exception() is not None:
+                    raise query.exception()
+            active = [query for query in running if query.isActive]
+            if not active:
+                return
+            active[0].awaitTermination(poll_seconds)
     finally:
-        for q in running:
-            if q.isActive:
-                q.stop()
+        for query in running:
+            if query.isActive:
+                query.stop()
 
 
 def start_row_total_stream(
