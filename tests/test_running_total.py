@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import random
 
 import pytest
@@ -9,7 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import runtally.plans.arrival as arrival
 from runtally.operators.totals import Level, key_totals, running_total
+from runtally.plans.totals import total_in_arrival_order
 
 # Clean records: (id, date, subscriber_type, user_count); made up for the test.
 CLEAN = [
@@ -137,3 +140,41 @@ def test_hot_key_spreads_over_blocks(spark):
     plain = running_total(df, "k", "v", ["id"]).select("id", F.col("total_user_count").alias("b"))
     assert blocked.join(plain, "id").where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
     assert blocked.count() == n
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    files=st.lists(
+        st.tuples(st.integers(min_value=0, max_value=3), st.integers(min_value=1, max_value=6)), min_size=1, max_size=6
+    ),
+    seed=st.integers(min_value=0, max_value=10_000),
+)
+def test_arrival_order_totals_equal_brute_force(spark, files, seed):
+    """Files with tied or missing arrival times, long files cut into line blocks."""
+    rng = random.Random(seed)
+    catalogue, rows = [], []
+    for f, (day, n) in enumerate(files):
+        name = f"file{rng.randint(0, 99):02d}-{f}.csv"
+        if rng.random() < 0.8:
+            catalogue.append((name, datetime.datetime(2024, 1, 1 + day)))
+        for line in range(1, n + 1):
+            rows.append((len(rows), "d", rng.choice(["a", "b", None]), "l", "n", "c", "v", rng.choice([None, 1, 5, -2]), name, line))
+    df = spark.createDataFrame(
+        rows,
+        "id int, date string, subscriber_type string, location string, neighborhood string, "
+        "location_code string, location_value string, user_count int, file_name string, line_no long",
+    )
+    cat = spark.createDataFrame(catalogue, "file_name string, arrived_at timestamp_ntz")
+    previous = arrival.LINES_PER_BLOCK
+    arrival.LINES_PER_BLOCK = 2
+    try:
+        got = {r.id: r.total_user_count for r in total_in_arrival_order(df, cat).collect()}
+    finally:
+        arrival.LINES_PER_BLOCK = previous
+    when = dict(catalogue)
+    keyed = [
+        dict(id=r[0], k=r[2], v=r[7], o=(when.get(r[8]) is not None, when.get(r[8]) or datetime.datetime.min, r[8], r[9]))
+        for r in rows
+    ]
+    want = brute(keyed, ["k"], "v", ["o"])
+    assert got == {row["id"]: want[(row["o"],)] for row in keyed}
