@@ -28,13 +28,28 @@ def split_fields(line: str | Column) -> Column:
 
 
 def field_count(line: str | Column) -> Column:
-    """Number of fields of ``line`` under :func:`split_fields`."""
-    return F.size(split_fields(line)).cast("int")
+    """Number of fields of ``line`` under :func:`split_fields`, counted without splitting."""
+    line = _col(line)
+    stripped = F.rtrim(line, F.lit(","))
+    commas = F.length(stripped) - F.length(F.replace(stripped, F.lit(","), F.lit("")))
+    only_commas = (stripped == "") & (line != "")
+    return F.when(only_commas, F.lit(0)).otherwise(commas + 1).cast("int")
+
+
+def first_field(line: str | Column) -> Column:
+    """The first field of ``line`` (the whole line when it has no comma)."""
+    return F.substring_index(_col(line), ",", 1)
+
+
+def last_kept_field(line: str | Column) -> Column:
+    """The last field of ``line`` once trailing empty fields are dropped."""
+    return F.substring_index(F.rtrim(_col(line), F.lit(",")), ",", -1)
 
 
 def csv_field_count(line: str | Column) -> Column:
     """Number of fields when every comma separates two fields (nothing dropped)."""
-    return F.size(F.split(_col(line), ",", -1)).cast("int")
+    line = _col(line)
+    return (F.length(line) - F.length(F.replace(line, F.lit(","), F.lit(""))) + 1).cast("int")
 
 
 def is_strict_int(text: str | Column) -> Column:

@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from runtally.functions.fields import csv_field_count, field_count, is_strict_int, split_fields, strict_int
+from runtally.functions.fields import (
+    csv_field_count,
+    field_count,
+    first_field,
+    is_strict_int,
+    last_kept_field,
+    split_fields,
+    strict_int,
+)
 from runtally.functions.lines import render_line
 from runtally.schema import LINE_FIELDS, LINE_LABEL, USAGE_SCHEMA
 
@@ -68,14 +76,21 @@ def parse_lines(
     if passthrough is None:
         passthrough = [c for c in df.columns if c != line]
     n = len(schema.fields)
-    ints = {f.name for f in schema.fields if isinstance(f.dataType, IntegerType)}
-    parts = F.col("__fields")
-    sized = F.size(parts) == n
+    ints = {i for i, f in enumerate(schema.fields) if isinstance(f.dataType, IntegerType)}
+    text = F.col(line)
+    # Validity is decided from the field count and the integer fields alone, with
+    # string functions (no array), so the line is split only once, for the output.
+    sized = field_count(text) == n
     ints_ok = F.lit(True)
-    for i, f in enumerate(schema.fields):
-        if f.name in ints:
-            ints_ok = ints_ok & is_strict_int(F.get(parts, i))
-    work = _fields(df, line).withColumn("__sized", sized).withColumn("__valid", sized & ints_ok)
+    for i in sorted(ints):
+        if i == 0:
+            edge = first_field(text)
+        elif i == n - 1:
+            edge = last_kept_field(text)
+        else:
+            edge = F.get(split_fields(text), i)
+        ints_ok = ints_ok & is_strict_int(edge)
+    work = df.withColumn("__sized", sized).withColumn("__valid", sized & ints_ok)
     if on_bad == "drop":
         work = work.where(F.col("__valid"))
     elif on_bad == "fail":
@@ -90,10 +105,12 @@ def parse_lines(
                 F.raise_error(F.concat(F.lit(INVALID_LINE_MESSAGE + ": "), F.col(line)))
             )
         )
+    work = _fields(work, line)
+    parts = F.col("__fields")
     record = []
     for i, f in enumerate(schema.fields):
         raw = F.get(parts, i)
-        value = strict_int(raw) if f.name in ints else raw.cast(f.dataType)
+        value = strict_int(raw) if i in ints else raw.cast(f.dataType)
         record.append(F.when(F.col("__sized"), value).cast(f.dataType).alias(f.name))
     return work.select(*record, *[F.col(c) for c in passthrough])
 
@@ -115,15 +132,13 @@ def classify_readers(df: DataFrame, line: str = "value", keep: Sequence[str] = (
     else an ``error``.
     """
     text = F.col(line)
-    tparts = split_fields(text)
-    text_ints = is_strict_int(F.get(tparts, 0)) & is_strict_int(F.get(tparts, expected - 1))
+    text_ints = is_strict_int(first_field(text)) & is_strict_int(last_kept_field(text))
     text_outcome = (
-        F.when(F.size(tparts) != expected, F.lit("all_null"))
+        F.when(field_count(text) != expected, F.lit("all_null"))
         .when(text_ints, F.lit("record"))
         .otherwise(F.lit("error"))
     )
-    cparts = F.split(text, ",", -1)
-    first, last = F.get(cparts, 0), F.get(cparts, expected - 1)
+    first, last = first_field(text), F.substring_index(text, ",", -1)
     csv_ints = ((first == "") | is_strict_int(first)) & ((last == "") | is_strict_int(last))
     csv_outcome = (
         F.when(text.rlike(r"\A *\z"), F.lit("skipped"))
