@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -19,3 +20,11 @@ def cut(df: DataFrame) -> DataFrame:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="runtally-checkpoints-"))
     return df.checkpoint()
+
+
+def sent_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """A computed table of a few narrow columns, marked for broadcast if it has at most `rows` rows.
+
+    Larger tables are left to the planner, which then moves both sides of the join.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

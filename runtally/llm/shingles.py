@@ -22,6 +22,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+#: A hash of every byte, the same for a letter A-Z and its lower case.
+_LETTERS = np.arange(1, 257, dtype=np.uint64)
+_LETTERS[65:91] += np.uint64(32)
+_LETTERS = mix(_LETTERS)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and where each text starts (one more entry: the end).
 
@@ -33,29 +39,32 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, starts - starts[0]
 
 
+def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where every word of the texts begins and ends, and the place of each text's first word among them."""
+    space = (data == 32) | ((data >= 9) & (data <= 13))
+    # A word begins at a visible byte that follows white space or opens its text; likewise for ends.
+    edge = np.ones(len(data) + 1, bool)
+    edge[1:-1] = space[:-1]
+    edge[starts] = True
+    begin = np.flatnonzero(edge[:-1] & ~space)
+    edge[:-1] = space
+    edge[starts] = True
+    end = np.flatnonzero(edge[1:] & ~space) + 1
+    return begin, end, np.searchsorted(begin, starts)
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word of all texts in order, and where each text's words start."""
+    """A 64-bit hash of every word of all texts in order, and the place of each text's first word."""
     data, starts = text_bytes(texts)
-    space = (data == 32) | ((data >= 9) & (data <= 13))
-    upper = (data >= 65) & (data <= 90)
-    # A word starts where a byte that is no space follows a space or opens its text.
-    opens = np.ones(len(data) + 1, bool)
-    opens[1:-1] = space[:-1]
-    opens[starts] = True
-    begin = np.flatnonzero(opens[:-1] & ~space)
-    first_word = np.searchsorted(begin, starts)
+    begin, end, first = word_bounds(data, starts)
     if not len(begin):
-        return np.empty(0, np.uint64), first_word
-    letters = np.where(space, 0, data + 32 * upper + 1).astype(np.uint64)
-    # Polynomial in the place of each byte within its word; white space adds nothing.
-    word = np.zeros(len(data), np.int64)
-    word[begin[1:]] = 1
-    place = np.arange(len(data)) - begin[np.cumsum(word)]
-    place[place < 0] = 0
-    powers = np.cumprod(np.full(int(place[~space].max()) + 1, _BASE, np.uint64))
-    terms = mix(letters) * powers[np.where(space, 0, place)]
-    terms[space] = 0
-    return mix(np.add.reduceat(terms, begin)), first_word
+        return np.empty(0, np.uint64), first
+    sizes = end - begin
+    at = np.cumsum(sizes) - sizes  # where each word starts once all words stand end to end
+    place = np.arange(int(sizes.sum())) - np.repeat(at, sizes)
+    letters = _LETTERS[data[place + np.repeat(begin, sizes)]]
+    powers = np.cumprod(np.full(int(sizes.max()), _BASE, np.uint64))
+    return mix(np.add.reduceat(letters * powers[place], at)), first
 
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -66,18 +75,24 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarra
     """
     words, first = word_hashes(texts)
     counts = np.diff(first)
-    rows = np.repeat(np.arange(len(counts)), counts)
-    shingle = np.zeros(len(words), np.uint64)
-    left = first[1:][rows] - np.arange(len(words))  # words from this one to the end of its text
+    shingles = np.zeros(len(words), np.uint64)
     for k in range(width):
-        shingle = mix(shingle + _BASE)
-        inside = left > k
-        shingle[inside] += words[np.flatnonzero(inside) + k]
-    whole = (left >= width) | ((left == counts[rows]) & (left > 0))
-    rows, shingle = rows[whole], mix(shingle[whole])
-    order = np.lexsort((shingle, rows))
-    rows, shingle = rows[order], shingle[order]
-    new = np.ones(len(rows), bool)
-    new[1:] = (rows[1:] != rows[:-1]) | (shingle[1:] != shingle[:-1])
-    rows, shingle = rows[new], shingle[new]
-    return shingle, np.searchsorted(rows, np.arange(len(counts) + 1))
+        # Places past the end of a text hold other texts' words; those shingles are left out below.
+        shingles = mix(shingles + _BASE)
+        shingles[: len(words) - k] += words[k:]
+    sets, sizes = [np.empty(0, np.uint64)], np.zeros(len(counts) + 1, np.int64)
+    for row, (start, count) in enumerate(zip(first.tolist(), counts.tolist())):
+        if count >= width:
+            own = np.sort(shingles[start : start + count - width + 1])
+            if (own[1:] == own[:-1]).any():
+                own = np.unique(own)
+        elif count:
+            whole = np.array([count], np.uint64)
+            for word in words[start : start + count]:
+                whole = mix((whole + _BASE) ^ word)
+            own = whole
+        else:
+            continue
+        sets.append(own)
+        sizes[row + 1] = len(own)
+    return np.concatenate(sets), np.cumsum(sizes)
