@@ -20,6 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runtally.llm.shingles import in_slices
+
 WHITE = "\t\n\x0b\x0c\r "
 #: Distinct fragments remembered by one task before it starts afresh.
 REMEMBERED = 400_000
@@ -68,7 +70,7 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
         from tokenizers import Tokenizer
 
         tokenizer, known = Tokenizer.from_str(shared.value), {}
-        for batch in batches:
+        for batch in in_slices(batches):
             ids, ends = [], [0]
             for text in batch.column(1):
                 fragments = pattern.findall(text.as_py() or "")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from runtally.llm.checkpoints import cut, sent_if_small
 from runtally.llm.components import connected_components
-from runtally.llm.shingles import shingle_sets
+from runtally.llm.shingles import in_slices, shingle_sets
 
 
 def _shared_at_least(n: int | np.ndarray) -> int | np.ndarray:
@@ -43,7 +43,7 @@ def similarity_classes(docs: DataFrame, percent: int = 80, width: int = 5, id_co
         return (n * percent + 99) // 100 if isinstance(n, int | np.ndarray) else F.floor((n * percent + 99) / 100)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             shingles, starts = shingle_sets(batch.column(1), width)
             sizes = np.diff(starts)
             keys = [hashlib.blake2b(shingles[a:b], digest_size=16).digest() for a, b in zip(starts[:-1], starts[1:])]
@@ -55,7 +55,7 @@ def similarity_classes(docs: DataFrame, percent: int = 80, width: int = 5, id_co
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(keys), pa.array(need), lists], ["id", "n", "key", "need", "first"])
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             shingles, starts = shingle_sets(batch.column(1), width)
             lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(shingles.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(starts)), lists], ["id", "n", "tokens"])

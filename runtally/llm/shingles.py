@@ -7,6 +7,8 @@ at once, so a very long text costs no more per byte than a short one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -39,6 +41,20 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, starts - starts[0]
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], column: int = 1, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows whose texts have about `size` bytes, to bound memory.
+
+    A text is never cut: a longer one makes a slice of its own.
+    """
+    for batch in batches:
+        lengths = np.diff(text_bytes(batch.column(column))[1])
+        run = np.cumsum(lengths) // size
+        cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where every word of the texts begins and ends, and the place of each text's first word among them."""
     space = (data == 32) | ((data >= 9) & (data <= 13))

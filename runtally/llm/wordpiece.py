@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runtally.llm import bpe
-from runtally.llm.shingles import text_bytes, word_bounds
+from runtally.llm.shingles import in_slices, text_bytes, word_bounds
 
 #: Node 0 opens a word, node 1 a piece within one; node 2 is where words without pieces end.
 WORD, INNER, LOST = 0, 1, 2
@@ -124,7 +124,7 @@ def count_tokens(docs: DataFrame, first: list[bytes], inner: list[bytes], id_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = None
-        for batch in batches:
+        for batch in in_slices(batches):
             tables = tables or automaton(*shared.value)
             counts = count_pieces(batch.column(1), tables)
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, counts)], ["id", "n_tokens", "n_words", "n_unknown"])
