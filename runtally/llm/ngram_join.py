@@ -21,11 +21,6 @@ from runtally.llm.components import connected_components
 from runtally.llm.shingles import in_slices, shingle_sets
 
 
-def _shared_at_least(n: int | np.ndarray) -> int | np.ndarray:
-    """How many n-grams two similar sets must share among the smallest hashes that are compared first."""
-    return np.maximum(1, n * 6 // 100)
-
-
 def similarity_classes(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents linked by sets of `width`-word shingles with a Jaccard similarity of `percent` or more.
 
@@ -39,20 +34,14 @@ def similarity_classes(docs: DataFrame, percent: int = 80, width: int = 5, id_co
     with one document per group leave apart is compared in full.
     """
 
-    def least(n: Column | int) -> Column | int:  # ceil(percent / 100 * n)
-        return (n * percent + 99) // 100 if isinstance(n, int | np.ndarray) else F.floor((n * percent + 99) / 100)
+    def least(n: Column) -> Column:
+        return F.floor((n * percent + 99) / 100)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             shingles, starts = shingle_sets(batch.column(1), width)
-            sizes = np.diff(starts)
             keys = [hashlib.blake2b(shingles[a:b], digest_size=16).digest() for a, b in zip(starts[:-1], starts[1:])]
-            take = np.minimum(sizes, sizes - least(sizes) + _shared_at_least(sizes))
-            ends = np.concatenate([[0], np.cumsum(take)])
-            first = np.repeat(starts[:-1] - ends[:-1], take) + np.arange(ends[-1])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingles[first].view(np.int64)))
-            need = _shared_at_least(least(sizes))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(keys), pa.array(need), lists], ["id", "n", "key", "need", "first"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(starts)), pa.array(keys, pa.binary())], ["id", "n", "key"])
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -61,17 +50,10 @@ def similarity_classes(docs: DataFrame, percent: int = 80, width: int = 5, id_co
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(starts)), lists], ["id", "n", "tokens"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketched = cut(texts.mapInArrow(sketch, "id long, n long, key binary, need long, first array<long>"))
+    sketched = cut(texts.mapInArrow(sketch, "id long, n long, key binary"))
     equal = cut(sketched.where("n > 0 and id is not null").groupBy("key").agg(F.min("id").alias("same_as")))
-
-    # Documents most of whose n-grams occur nowhere else have no partner.  The smallest hashes show it.
-    alone = sketched.where("n > 0").join(sent_if_small(equal.select(F.col("same_as").alias("id"))), "id", "left_semi")
-    hashes = alone.select("id", "need", F.explode("first").alias("token"))
-    repeated = hashes.groupBy("token").count().where("count > 1")
-    likely = cut(
-        hashes.join(repeated, "token", "left_semi").groupBy("id").agg(F.count("*").alias("shared"), F.min("need").alias("need"))
-        .where("shared >= need").select("id")
-    )
+    likely = _with_common_hashes(texts, sketched.select("id", "n"), percent, width).join(equal, F.col("id") == F.col("same_as"), "left_semi")
+    likely = cut(likely)
     sets = cut(texts.join(sent_if_small(likely), "id", "left_semi").mapInArrow(full_sets, "id long, n long, tokens array<long>"))
 
     links = _links(sets, _prefix_groups(sets, least), percent)
@@ -85,19 +67,51 @@ def similarity_classes(docs: DataFrame, percent: int = 80, width: int = 5, id_co
     )
 
 
+def _with_common_hashes(texts: DataFrame, sizes: DataFrame, percent: int, width: int, extra: int = 6) -> DataFrame:
+    """The ids of documents that share enough of their smallest hashes with others to have a partner at all.
+
+    Most documents have none and end here.  In the order of their hashes, two similar sets
+    share at least `extra` percent of the smaller one within their first 100 - `percent` + `extra`
+    percent.  The hashes are computed in both branches of the join, which costs less than
+    keeping them; 48 bits are enough, since equal ones only let a document pass.
+    """
+
+    def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            shingles, starts = shingle_sets(batch.column(1), width)
+            sizes = np.diff(starts)
+            sure = (sizes * percent + 99) // 100
+            take = np.minimum(sizes, sizes - sure + np.maximum(1, sizes * extra // 100))
+            ends = np.concatenate([[0], np.cumsum(take)])
+            at = np.repeat(starts[:-1] - ends[:-1], take) + np.arange(ends[-1])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((shingles[at] >> np.uint64(16)).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["id", "first"])
+
+    hashes = texts.where("id is not null").mapInArrow(smallest, "id long, first array<long>")
+    hashes = hashes.select("id", F.explode("first").alias("token"))
+    repeated = hashes.groupBy("token").count().where("count > 1").select("token")
+    shared = hashes.join(repeated, "token", "left_semi").groupBy("id").agg(F.count("*").alias("shared"))
+    need = F.greatest(F.lit(1), F.floor(F.floor((F.col("n") * percent + 99) / 100) * extra / 100))
+    return shared.join(sizes, "id").where(F.col("shared") >= need).select("id").distinct()
+
+
 def _prefix_groups(sets: DataFrame, least) -> DataFrame:
     """Every document with its prefix, rarest n-grams first, and the group of those with the same prefix and size.
 
     N-grams found in one document only come first of all, but nobody can meet there, so the
-    prefix lists just the others and `skipped` counts those before them.
+    prefix lists just the others and `skipped` counts those before them.  An n-gram is
+    written as one number, its number of documents (2^15 - 1 at most) above 48 bits of its hash;
+    two that fall together only cost a comparison.
     """
-    tokens = sets.select("id", "n", F.explode("tokens").alias("token"))
-    counts = tokens.groupBy("token").agg(F.count("*").alias("docs")).where("docs > 1")
-    ranked = tokens.join(counts, "token").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("docs", "token"))).alias("common"))
+    tokens = sets.select("id", F.explode(F.transform("tokens", lambda t: F.shiftrightunsigned(t, 16))).alias("token"))
+    counts = tokens.groupBy("token").agg(F.least(F.count("*"), F.lit(2**15 - 1)).alias("docs")).where("docs > 1")
+    place = F.shiftleft("docs", 48).bitwiseOR(F.col("token"))
+    ranked = tokens.join(counts, "token").groupBy("id").agg(F.array_sort(F.array_distinct(F.collect_list(place))).alias("common"))
+    ranked = ranked.join(sets.select("id", "n").distinct(), "id")
     skipped = F.col("n") - F.size("common")
     length = F.col("n") - least(F.col("n")) + 1 - skipped
     prefixes = ranked.where(length > 0).select(
-        "id", "n", skipped.alias("skipped"), F.slice("common", F.lit(1), length.cast("int"))["token"].alias("prefix")
+        "id", "n", skipped.alias("skipped"), F.slice("common", F.lit(1), length.cast("int")).alias("prefix")
     )
     prefixes = cut(prefixes.withColumn("same", F.sha2(F.array_join(F.col("prefix").cast("array<string>"), ","), 256)))
     # The member with the fewest n-grams of its own is the likeliest to resemble the others.
@@ -131,17 +145,22 @@ def _links(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
         "id", "head", F.coalesce("component", "id").alias("part")
     )
     placed = cut(placed)
-    met = groups.join(placed.select("head", "part").distinct(), "head")
-    parts = met.select("token", "part").distinct()
-    apart = parts.select("token", F.col("part").alias("part_a")).join(parts.select("token", F.col("part").alias("part_b")), "token").where("part_a < part_b")
+    met = groups.join(placed.select("head", "part").distinct(), "head").withColumn("left", F.col("n") - F.col("at"))
+
+    def side(name: str, table: DataFrame) -> DataFrame:
+        return table.select("token", *[F.col(c).alias(f"{c}_{name}") for c in table.columns if c != "token"])
 
-    def side(name: str) -> DataFrame:
-        return met.select("token", *[F.col(c).alias(f"{c}_{name}") for c in ("part", "head", "n", "at")])
+    def possible(left_a: str, n_a: str, left_b: str, n_b: str) -> Column:
+        """Whether enough n-grams are left from the place where two documents meet."""
+        return F.least(left_a, left_b) * (100 + percent) >= percent * (F.col(n_a) + F.col(n_b))
 
-    bound = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) * (100 + percent)
+    # The most that is left and the smallest size in a part of a token's documents rule out most pairs of parts.
+    parts = met.groupBy("token", "part").agg(F.max("left").alias("most"), F.min("n").alias("least"))
+    apart = side("a", parts).join(side("b", parts), "token").where("part_a < part_b").where(possible("most_a", "least_a", "most_b", "least_b"))
+    docs = met.select("token", "part", "head", "n", "left")
     pairs = (
-        apart.join(side("a"), ["token", "part_a"]).join(side("b"), ["token", "part_b"])
-        .where(bound >= percent * (F.col("n_a") + F.col("n_b")))
+        apart.join(side("a", docs), ["token", "part_a"]).where(possible("left_a", "n_a", "most_b", "least_b"))
+        .join(side("b", docs), ["token", "part_b"]).where(possible("left_a", "n_a", "left_b", "n_b"))
         .select("head_a", "part_a", "head_b", "part_b").distinct()
     )
     one = placed.select(F.col("id").alias("a"), F.col("head").alias("head_a"), F.col("part").alias("part_a"))
