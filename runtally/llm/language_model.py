@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runtally.llm.checkpoints import cut
+from runtally.llm.checkpoints import cut, sent_if_small
 from runtally.llm.shingles import in_slices, text_bytes, word_bounds, word_hashes
 
 #: Symbols and n-gram length: the model holds SYMBOLS ** ORDER probabilities, 39 MB.
@@ -135,7 +135,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, high: float = 0.99) -> Dat
     all of them together.  Documents without a perplexity or threshold (null, empty or tiny texts, no
     trusted text at all) are kept.  A null language counts as one of its own.
     """
-    trusted_ids = labels.where("quality = 1").select("doc_id").distinct()
+    trusted_ids = sent_if_small(cut(labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()))
     scored = cut(perplexity(docs, train(docs.join(trusted_ids, "doc_id", "left_semi"))))
     trusted = scored.join(trusted_ids.withColumnRenamed("doc_id", "id"), "id", "left_semi")
     spread = F.percentile_approx("perplexity", [0.5, high], 10_000)
