@@ -15,6 +15,8 @@ def shared_folder(spark: SparkSession) -> str:
     temporary one; on a cluster that is an error.
     """
     context = spark.sparkContext
+    if context.getCheckpointDir() is None and spark.conf.get("spark.checkpoint.dir", None):
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     if context.getCheckpointDir() is None:
         if not (context.master == "local" or context.master.startswith("local[")):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")

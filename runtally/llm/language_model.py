@@ -58,15 +58,20 @@ def symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def grams(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams within texts as numbers, and where each text's n-grams start."""
-    values = np.zeros(max(0, len(codes) - ORDER + 1), np.int64)
-    for k in range(ORDER):
-        values = values * SYMBOLS + codes[k : k + len(values)]
-    inside = np.ones(len(codes) + 1, bool)
+    """The n-grams within texts as numbers, and where each text's n-grams start.
+
+    Repetitions never stand in the context of another symbol: each is judged by the letters
+    of the word that it repeats, however often that has been repeated before.
+    """
+    plain = codes != REPEATED
+    letters, before = codes[plain], np.concatenate([[0], np.cumsum(plain)])
+    since_start = before[:-1] - np.repeat(before[starts[:-1]], np.diff(starts))
+    inside = since_start >= ORDER - 1
+    at = np.flatnonzero(inside)
+    values = codes[at].astype(np.int64)
     for k in range(1, ORDER):
-        inside[np.maximum(starts[1:] - k, starts[:-1])] = False
-    inside = inside[: len(values)]
-    return values[inside], np.concatenate([[0], np.cumsum(inside)])[np.minimum(starts, len(values))]
+        values += letters[before[at] - k] * SYMBOLS**k
+    return values, np.concatenate([[0], np.cumsum(inside)])[starts]
 
 
 def kneser_ney(counts: np.ndarray) -> np.ndarray:
