@@ -24,7 +24,7 @@ from runtally.llm.shingles import in_slices
 
 WHITE = "\t\n\x0b\x0c\r "
 #: Distinct fragments remembered by one task before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 def byte_letters() -> dict[str, int]:

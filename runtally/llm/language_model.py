@@ -82,16 +82,16 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     """
     tables = [counts]
     while tables[-1].ndim > 1:
-        tables.append((counts if len(tables) == 1 else tables[-1]).astype(bool).sum(axis=0))
-    probability = np.full(counts.shape[-1], 1 / counts.shape[-1])
+        tables.append((tables[-1] > 0).sum(axis=0).astype(np.float32))
+    probability = np.full(counts.shape[-1], 1 / counts.shape[-1], np.float32)
     for table in reversed(tables):
         of = [int((table == k).sum()) for k in range(1, 5)]
         y = of[0] / max(1, of[0] + 2 * of[1])
         discounts = [0.0] + [min(max(k - (k + 1) * y * of[k] / of[k - 1], 0.1), k) if of[k - 1] else 0.5 for k in (1, 2, 3)]
-        cut_off = np.array(discounts)[np.minimum(table, 3)]
+        cut_off = np.array(discounts, np.float32)[np.minimum(table, 3).astype(np.uint8)]
         total = table.sum(axis=-1, keepdims=True)
         seen = np.maximum(total, 1)
-        left_over = np.where(total > 0, cut_off.sum(axis=-1, keepdims=True) / seen, 1.0)
+        left_over = np.where(total > 0, cut_off.sum(axis=-1, keepdims=True) / seen, np.float32(1))
         probability = (table - cut_off) / seen + left_over * probability
     return np.log(probability).astype(np.float32)
 
@@ -100,14 +100,14 @@ def train(trusted: DataFrame, text_col: str = "text") -> np.ndarray:
     """The model of all texts of `trusted`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**ORDER, np.int64)
+        total = np.zeros(SYMBOLS**ORDER, np.uint32)
         for batch in in_slices(batches, 0):
             np.add.at(total, grams(*symbols(batch.column(0)))[0], 1)
         found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["gram", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found].astype(np.int64))], ["gram", "n"])
 
     rows = trusted.select(text_col).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(SYMBOLS**ORDER, np.int64)
+    counts = np.zeros(SYMBOLS**ORDER, np.float32)
     counts[np.asarray(rows["gram"])] = np.asarray(rows["n"])
     return kneser_ney(counts.reshape((SYMBOLS,) * ORDER)).ravel()
 
