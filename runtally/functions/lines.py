@@ -47,7 +47,7 @@ def bucket_of(ts: str | Column, time_zone: str = "UTC") -> Column:
 def bucket_of_local(ts: str | Column) -> Column:
     """The hour bucket of a wall-clock (``timestamp_ntz``) value, with no shift."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(ts, BUCKET_PATTERN)
+    return F.concat(ts.cast("date").cast("string"), F.lit("--"), F.lpad(F.hour(ts).cast("string"), 2, "0"))
 
 
 def instant_of(spark, wall_clock: str, time_zone: str = "UTC") -> Column:

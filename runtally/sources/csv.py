@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from runtally.schema import USAGE_SCHEMA
-from runtally.sources.files import file_columns, landed_between, with_positions
+from runtally.sources.files import ANY_AGE, file_columns, in_folder, landed_between, with_positions
 
 
 def read_csv(
@@ -43,8 +43,7 @@ def read_csv(
     Streams take each new file once; ``max_files_per_trigger`` bounds a
     micro-batch (and so the rows one key brings to one task of the stateful step),
     or ``max_bytes_per_trigger`` (such as ``"512m"``) when files vary in size.
-    ``max_file_age`` widens the stream source's window for files landing with old
-    modification times.
+    ``max_file_age`` lets a stream skip, and forget, files with older modification times.
     """
     reader = spark.readStream if streaming else spark.read
     reader = (
@@ -60,9 +59,8 @@ def read_csv(
             reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
         elif max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        if max_file_age:
-            reader = reader.option("maxFileAge", max_file_age)
-    df = reader.csv(path)
+        reader = reader.option("maxFileAge", max_file_age or ANY_AGE)
+    df = in_folder(reader.option("recursiveFileLookup", "true").csv(path), spark, path)
     df = landed_between(df, landed_before, landed_since)
     names = [f.name for f in schema.fields]
     # Always true (a 32-bit hash is at least the smallest int), but it reads every

@@ -9,8 +9,10 @@ anything in a sub-folder.
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -29,6 +31,24 @@ def is_visible_name(name: str | Column) -> Column:
     return ~(name.startswith(".") | name.startswith("_") | name.contains("_COPYING_") | name.contains("/"))
 
 
+#: Streams take a file however old its modification time is.
+ANY_AGE = "36500d"
+
+
+def in_folder(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a recursive scan of ``path`` whose files lie directly in it and are visible.
+
+    Scans list recursively, since a sub-folder named ``key=value`` would otherwise make Spark
+    take the folder for a partitioned table and skip the files beside it.  The filter
+    reads file metadata only, so other files are never opened.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    own = re.sub("^([^:/]+):/+", r"\1:/", system.makeQualified(folder).toUri().toString())
+    parent = F.regexp_replace(F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1), "^([^:/]+):/+", "$1:/")
+    return df.where((parent == own) & is_visible_name(F.col("_metadata.file_name")))
+
+
 def landed_between(df: DataFrame, before: Column | None = None, since: Column | None = None) -> DataFrame:
     """Rows of files modified before ``before`` and at or after ``since`` (instants).
 
