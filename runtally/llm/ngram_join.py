@@ -130,22 +130,12 @@ def _links(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
 
     groups = members.where("id = head").select("head", "n", "skipped", F.posexplode("prefix").alias("at", "token"))
     groups = groups.withColumn("at", F.col("at") + F.col("skipped"))
-    # First every member meets the head of its group, and every head one head per n-gram.
     centre = groups.groupBy("token").agg(F.min(F.struct(F.col("skipped") / F.col("n"), "head"))["head"].alias("centre"))
     stars = (
         groups.join(centre, "token").where("head <> centre").select(F.col("head").alias("a"), F.col("centre").alias("b"))
         .union(members.where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b")))
         .distinct()
     )
-    found = cut(similar(stars))
-    known = cut(connected_components(found))
-
-    # Then all pairs that may still be similar but are not yet known to be connected.
-    placed = members.join(known.withColumnRenamed("node", "id"), "id", "left").select(
-        "id", "head", F.coalesce("component", "id").alias("part")
-    )
-    placed = cut(placed)
-    met = groups.join(placed.select("head", "part").distinct(), "head").withColumn("left", F.col("n") - F.col("at"))
 
     def side(name: str, table: DataFrame) -> DataFrame:
         return table.select("token", *[F.col(c).alias(f"{c}_{name}") for c in table.columns if c != "token"])
@@ -154,10 +144,27 @@ def _links(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
         """Whether enough n-grams are left from the place where two documents meet."""
         return F.least(left_a, left_b) * (100 + percent) >= percent * (F.col(n_a) + F.col(n_b))
 
-    # The most that is left and the smallest size in a part of a token's documents rule out most pairs of parts.
-    parts = met.groupBy("token", "part").agg(F.max("left").alias("most"), F.min("n").alias("least"))
-    apart = side("a", parts).join(side("b", parts), "token").where("part_a < part_b").where(possible("most_a", "least_a", "most_b", "least_b"))
-    docs = met.select("token", "part", "head", "n", "left")
+    def meetings(found: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Every document's part (component so far), the heads at each n-gram, and the parts that may still be linked there."""
+        known = connected_components(found).withColumnRenamed("node", "id")
+        placed = cut(members.join(known, "id", "left").select("id", "head", F.coalesce("component", "id").alias("part")))
+        present = placed.groupBy("head", "part").agg(F.min("id").alias("one"))
+        met = groups.join(present, "head").withColumn("left", F.col("n") - F.col("at"))
+        # The most that is left and the smallest size in a part of a token's documents rule out most pairs of parts.
+        any_one = F.min(F.struct(F.xxhash64("token", "one"), "one"))["one"]
+        parts = met.groupBy("token", "part").agg(F.max("left").alias("most"), F.min("n").alias("least"), any_one.alias("any"))
+        apart = side("a", parts).join(side("b", parts), "token").where("part_a < part_b").where(possible("most_a", "least_a", "most_b", "least_b"))
+        return placed, met.select("token", "part", "head", "n", "left"), apart
+
+    # First every member meets the head of its group, and every head one head per n-gram.  Then parts
+    # that meet at an n-gram try one member each, another one at every n-gram: a document that resembles
+    # many of a large part is nearly always linked by one of these few comparisons.
+    found = cut(similar(stars))
+    tried = meetings(found)[2].select(F.col("any_a").alias("a"), F.col("any_b").alias("b")).distinct()
+    found = cut(found.union(similar(tried)))
+
+    # Last, all pairs that may still be similar but are not yet known to be connected.
+    placed, docs, apart = meetings(found)
     pairs = (
         apart.join(side("a", docs), ["token", "part_a"]).where(possible("left_a", "n_a", "most_b", "least_b"))
         .join(side("b", docs), ["token", "part_b"]).where(possible("left_a", "n_a", "left_b", "n_b"))
