@@ -98,8 +98,9 @@ def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     names = encoded.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A few rows at a time, to bound memory.
         table = pa.array([*tokens, b""], pa.large_binary())
-        for batch in batches:
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             ids = batch.column(names.index("token_ids"))
             flat = np.asarray(ids.flatten().fill_null(-1))
             flat = np.where((flat >= 0) & (flat < len(tokens)), flat, len(tokens))

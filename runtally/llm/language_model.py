@@ -102,7 +102,7 @@ def train(trusted: DataFrame, text_col: str = "text") -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SYMBOLS**ORDER, np.uint32)
         for batch in in_slices(batches, 0):
-            np.add.at(total, grams(*symbols(batch.column(0)))[0], 1)
+            np.add.at(total, grams(*symbols(batch.column(0)))[0], np.uint32(1))
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found].astype(np.int64))], ["gram", "n"])
 

@@ -41,10 +41,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, starts - starts[0]
 
 
-def in_slices(batches: Iterator[pa.RecordBatch], column: int = 1, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of rows whose texts have about `size` bytes, to bound memory.
+def in_slices(batches: Iterator[pa.RecordBatch], column: int = 1, size: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows whose texts have about `size` bytes.
 
-    A text is never cut: a longer one makes a slice of its own.
+    That bounds memory, and arrays this small are reused instead of mapped anew, which is
+    several times faster.  A text is never cut: a longer one makes a slice of its own.
     """
     for batch in batches:
         lengths = np.diff(text_bytes(batch.column(column))[1])
