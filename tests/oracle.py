@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("usage_rows", "usage_lines", "usage_files")
+TABLES = ("usage_rows", "usage_lines", "usage_files", "twin_rows", "twin_lines")
 
 
 def duck(tables_dir: str, sql: str) -> list[tuple]:
