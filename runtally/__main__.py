@@ -3,6 +3,7 @@
     python -m runtally csv-job LANDING OUTPUT [--key date] [--wrap32]
     python -m runtally text-job LANDING OUTPUT [--on-bad drop|fail] [--key date]
     python -m runtally dual-job CSV_LANDING TEXT_LANDING CSV_OUTPUT TEXT_OUTPUT [--on-bad drop|fail]
+    python -m runtally dual-stream CSV_LANDING TEXT_LANDING CSV_OUTPUT TEXT_OUTPUT CHECKPOINT [--every "10 seconds"]
     python -m runtally csv-stream LANDING OUTPUT CHECKPOINT [--every "10 seconds"]
     python -m runtally text-stream LANDING OUTPUT CHECKPOINT [--every "10 seconds"]
     python -m runtally backfill LANDING BATCH_OUTPUT STREAM_OUTPUT CHECKPOINT --cutoff "2024-07-01 00:00:00"
@@ -40,8 +41,15 @@ def _parser() -> argparse.ArgumentParser:
     dual = sub.add_parser("dual-job", help="both batch jobs, committed together")
     for name in ("csv_landing", "text_landing", "csv_output", "text_output"):
         dual.add_argument(name)
+    dual.add_argument("--key", default="subscriber_type")
     dual.add_argument("--on-bad", choices=["fail", "drop"], default="fail")
 
+    both = sub.add_parser("dual-stream", help="both streams side by side; if one fails, both stop")
+    for name in ("csv_landing", "text_landing", "csv_output", "text_output", "checkpoint"):
+        both.add_argument(name)
+    both.add_argument("--key", default="subscriber_type")
+    both.add_argument("--every", help="processing-time trigger, e.g. '10 seconds'")
+
     for name, helptext in (("csv-stream", "stream over comma-separated files"), ("text-stream", "stream over text files")):
         stream = sub.add_parser(name, help=helptext)
         stream.add_argument("landing")
@@ -54,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("landing", "batch_output", "stream_output", "checkpoint"):
         backfill.add_argument(name)
     backfill.add_argument("--cutoff", required=True, help="wall-clock time in UTC")
+    backfill.add_argument("--key", default="subscriber_type")
     backfill.add_argument("--every", help="processing-time trigger, e.g. '10 seconds'")
     return parser
 
@@ -68,8 +77,14 @@ def main(argv: list[str] | None = None) -> None:
         jobs.text_usage_job(spark, args.landing, args.output, key=args.key, on_bad=args.on_bad)
     elif args.command == "dual-job":
         jobs.dual_usage_job(
-            spark, args.csv_landing, args.text_landing, args.csv_output, args.text_output, on_bad=args.on_bad
+            spark, args.csv_landing, args.text_landing, args.csv_output, args.text_output, key=args.key, on_bad=args.on_bad
         )
+    elif args.command == "dual-stream":
+        checkpoint = args.checkpoint.rstrip("/")
+        streams.run_together(spark, [
+            streams.start_csv_usage_stream(spark, args.csv_landing, args.csv_output, f"{checkpoint}/csv", key=args.key, trigger=trigger),
+            streams.start_text_usage_stream(spark, args.text_landing, args.text_output, f"{checkpoint}/text", key=args.key, trigger=trigger),
+        ])
     elif args.command in ("csv-stream", "text-stream"):
         start = streams.start_csv_usage_stream if args.command == "csv-stream" else streams.start_text_usage_stream
         query = start(spark, args.landing, args.output, args.checkpoint, key=args.key, trigger=trigger)
@@ -77,7 +92,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "backfill":
         query = jobs.backfill_then_stream(
             spark, args.landing, args.batch_output, args.stream_output, args.checkpoint,
-            cutoff=args.cutoff, trigger=trigger,
+            cutoff=args.cutoff, key=args.key, trigger=trigger,
         )
         query.awaitTermination()
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from runtally.schema import BUCKET_PATTERN, LINE_FIELDS, LINE_LABEL
+from runtally.schema import LINE_FIELDS, LINE_LABEL
 
 
 def render_line(label: str = LINE_LABEL, fields: list[tuple[str, str]] | None = None) -> Column:
@@ -39,9 +42,14 @@ def finish_line(head: str | Column, last: str | Column) -> Column:
 
 def bucket_of(ts: str | Column, time_zone: str = "UTC") -> Column:
     """The hour bucket ``yyyy-MM-dd--HH`` of an instant (a ``timestamp``, such as a
-    file's modification time), read on the wall clock of ``time_zone``."""
+    file's modification time), read on the wall clock of ``time_zone``.
+
+    The UTC clock is counted from the epoch: converting through the session's time zone would
+    merge the two hours that its clock shows twice in autumn.
+    """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(F.convert_timezone(None, F.lit(time_zone), ts), BUCKET_PATTERN)
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(ts))
+    return bucket_of_local(F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc))
 
 
 def bucket_of_local(ts: str | Column) -> Column:
@@ -50,8 +58,6 @@ def bucket_of_local(ts: str | Column) -> Column:
     return F.concat(ts.cast("date").cast("string"), F.lit("--"), F.lpad(F.hour(ts).cast("string"), 2, "0"))
 
 
-def instant_of(spark, wall_clock: str, time_zone: str = "UTC") -> Column:
-    """The instant (a ``timestamp``) at which the clock of ``time_zone`` shows ``wall_clock``."""
-    session_tz = spark.conf.get("spark.sql.session.timeZone")
-    local = F.lit(wall_clock).cast("timestamp_ntz")
-    return F.convert_timezone(F.lit(time_zone), F.lit(session_tz), local).cast("timestamp")
+def instant_of(wall_clock: str, time_zone: str = "UTC") -> datetime:
+    """The instant at which the clock of ``time_zone`` shows ``wall_clock`` (the first, if it does so twice)."""
+    return datetime.fromisoformat(wall_clock).replace(tzinfo=ZoneInfo(time_zone))

@@ -123,8 +123,8 @@ def _prefix(df: DataFrame, part: list[str], levels: list[Level], order: list[Col
     )
     # The rows are already hash-partitioned on ``inner`` by the window; hashing the
     # (much smaller) offsets the same way joins them without moving the rows again.
-    # The hint keeps the planner from broadcasting the row side on a size estimate.
-    joined = rows.join(offsets.hint("shuffle_hash"), on=inner, how="inner")
+    # The window also sorted them, so a merge join needs no further sort and can spill.
+    joined = rows.join(offsets.hint("merge"), on=inner, how="inner")
     return (
         joined.withColumn(_PS, F.col(_WS) + F.col(_OS))
         .withColumn(_PC, F.col(_WC) + F.col(_OC))

@@ -38,6 +38,3 @@ LINE_FIELDS = [
     ("userCount", "user_count"),
     ("totalUserCount", "total_user_count"),
 ]
-
-# Folder name pattern of an hourly output bucket (24-hour clock).
-BUCKET_PATTERN = "yyyy-MM-dd--HH"

@@ -56,22 +56,30 @@ def commit_outputs(
     bucket: str | None = "bucket",
     max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
 ) -> None:
-    """Write every (frame, path) pair, then commit all of them, or none if any write fails."""
+    """Write every (frame, path) pair, then commit all of them, or none if any write or commit fails."""
+    folders = [path.rstrip("/") + "/" for _, path in outputs]
+    for i, folder in enumerate(folders):
+        if any(folder.startswith(other) for j, other in enumerate(folders) if i != j):
+            raise ValueError(f"outputs need separate folders, none inside another: {folder}")
     for _, path in outputs:
         if fs.exists(spark, path):
             raise FileExistsError(path)
     pending: list[tuple[str, str]] = []
+    committed: list[tuple[str, str]] = []
     try:
         for df, path in outputs:
             tmp = fs.pending_path(path)
             pending.append((tmp, path))
             write_lines(df, tmp, value=value, bucket=bucket, max_records_per_file=max_records_per_file)
+        for tmp, path in pending:
+            fs.rename(spark, tmp, path)
+            committed.append((tmp, path))
     except Exception:
+        for tmp, path in committed:
+            fs.rename(spark, path, tmp)
         for tmp, _ in pending:
             fs.remove_own(spark, tmp)
         raise
-    for tmp, path in pending:
-        fs.rename(spark, tmp, path)
 
 
 def start_line_stream(
@@ -82,18 +90,20 @@ def start_line_stream(
     value: str = "value",
     bucket: str | None = "bucket",
     trigger: dict | None = None,
+    tasks_per_bucket: int = 4,
     max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
     name: str | None = None,
 ) -> StreamingQuery:
     """Start a stream writing ``value`` lines into ``path``, exactly once via ``checkpoint``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: read what is
-    there and stop, ``{"availableNow": True}``).
+    there and stop, ``{"availableNow": True}``).  New files nearly all belong to the
+    current hour, so up to ``tasks_per_bucket`` tasks write each bucket's lines of a micro-batch.
     """
     frame = _writer_frame(df, value, bucket)
     if bucket:
-        # Each micro-batch writes one file per hour folder instead of one per task.
-        frame = frame.repartition("bucket")
+        # A micro-batch writes a few files per hour folder instead of one per task.
+        frame = frame.repartition("bucket", F.pmod(F.xxhash64("value"), F.lit(tasks_per_bucket)))
     writer = (
         frame.writeStream.format("text")
         .outputMode("append")

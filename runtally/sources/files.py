@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,7 +91,7 @@ def with_positions(df: DataFrame) -> DataFrame:
         seen = 0
         for batch in batches:
             n = batch.num_rows
-            positions = pa.array(range(seen, seen + n), type=pa.int64())
+            positions = pa.array(np.arange(seen, seen + n, dtype=np.int64))
             seen += n
             yield pa.RecordBatch.from_arrays([*batch.columns, positions], names=[*batch.schema.names, POSITION])
 

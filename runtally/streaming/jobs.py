@@ -85,12 +85,14 @@ def stream_lines(records: DataFrame, key=KEY_COLUMN, *, initial: DataFrame | Non
     """
     keys = [key] if isinstance(key, str) else list(key)
     carried = [*keys, MEASURE_COLUMN, ARRIVAL, FILE_NAME, SPLIT]
+    # As a number, since Python reads timestamps on the session's clock, which repeats an hour in autumn.
+    records = records.withColumn(ARRIVAL, F.unix_micros(ARRIVAL))
     slim = records.select(
         *[F.col(c) for c in dict.fromkeys(carried)], render_line_head().alias("__line_head")
     )
     totals = stream_running_total(with_positions(slim), keys, MEASURE_COLUMN, ARRIVAL_ORDER, initial=initial)
     return totals.select(
-        bucket_of(ARRIVAL, bucket_tz).alias("bucket"),
+        bucket_of(F.timestamp_micros(ARRIVAL), bucket_tz).alias("bucket"),
         finish_line("__line_head", "total_user_count").alias("value"),
     )
 
@@ -161,6 +163,7 @@ def start_csv_row_stream(
     *,
     trigger: dict | None = None,
     max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
+    max_file_age: str = DEFAULT_MAX_FILE_AGE,
 ) -> StreamingQuery:
     """Copy the typed rows of each new CSV file once into Parquet files under ``output``."""
     rows = read_csv(
@@ -168,7 +171,7 @@ def start_csv_row_stream(
         landing,
         streaming=True,
         max_files_per_trigger=max_files_per_trigger,
-        max_file_age=DEFAULT_MAX_FILE_AGE,
+        max_file_age=max_file_age,
         positions=False,
     ).select(*RECORD_COLUMNS, FILE_NAME)
     return (
@@ -215,6 +218,7 @@ def start_row_total_stream(
     within_file: Sequence[str] = ("file_name", "line_no"),
     trigger: dict | None = None,
     max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
+    max_file_age: str = DEFAULT_MAX_FILE_AGE,
 ) -> StreamingQuery:
     """Stream a folder of Parquet record files, adding each record's running total per ``key``.
 
@@ -224,9 +228,9 @@ def start_row_total_stream(
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
-        .option("maxFileAge", DEFAULT_MAX_FILE_AGE)
+        .option("maxFileAge", max_file_age)
         .parquet(landing)
-        .withColumn(ARRIVAL, F.col("_metadata.file_modification_time"))
+        .withColumn(ARRIVAL, F.unix_micros("_metadata.file_modification_time"))
     )
     totals = stream_running_total(stream, key, value, [ARRIVAL, *within_file])
     return (

@@ -28,6 +28,14 @@ def test_stream_reads_once(spark, scratch):
     assert read_written_lines(spark, out).count() == 8
 
 
+def test_both_streams(spark, scratch):
+    folders = [os.path.join(scratch, n) for n in ("csv", "text", "o1", "o2", "ck")]
+    land(folders[0], "a.csv", CLEAN_LINES, mtime=1614593700)
+    land(folders[1], "a.txt", CLEAN_LINES[:3] + ["1,d,k"], mtime=1614593700)
+    main(["dual-stream", *folders, "--key", "date"])
+    assert [read_written_lines(spark, out).count() for out in folders[2:4]] == [8, 3]
+
+
 def test_unknown_command():
     with pytest.raises(SystemExit):
         main(["nope"])

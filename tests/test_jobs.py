@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from runtally import fs
+from runtally.functions.lines import bucket_of
 from runtally.operators.records import InvalidLineError
 from runtally.plans import jobs
 from runtally.sinks.text import read_written_lines
@@ -132,3 +135,43 @@ def test_text_job_null_policy_keeps_wrong_length_lines(spark, scratch):
         "locationCode=null, locationValue=null, userCount=null, totalUserCount=null)"
     )
     assert values.count(empty) == 2 and len(values) == 4
+
+
+def test_dual_job_undoes_the_first_commit_if_the_second_fails(spark, scratch, monkeypatch):
+    csv_in, text_in = os.path.join(scratch, "csv"), os.path.join(scratch, "text")
+    two_files(csv_in)
+    land(text_in, "f1.txt", CLEAN_LINES, mtime=T1)
+    outs = [os.path.join(scratch, "out-csv"), os.path.join(scratch, "out-text")]
+    rename = fs.rename
+
+    def failing(session, src, dst):
+        if dst == outs[0]:
+            raise OSError("made-up failure")
+        rename(session, src, dst)
+
+    monkeypatch.setattr(fs, "rename", failing)
+    with pytest.raises(OSError, match="made-up failure"):
+        jobs.dual_usage_job(spark, csv_in, text_in, *outs)
+    assert sorted(os.listdir(scratch)) == ["csv", "text"]
+
+
+@pytest.mark.parametrize("second", ["out", "out/inner"])
+def test_dual_job_wants_separate_outputs(spark, scratch, second):
+    csv_in, text_in = os.path.join(scratch, "csv"), os.path.join(scratch, "text")
+    two_files(csv_in)
+    land(text_in, "f1.txt", CLEAN_LINES, mtime=T1)
+    with pytest.raises(ValueError, match="separate folders"):
+        jobs.dual_usage_job(spark, csv_in, text_in, os.path.join(scratch, "out"), os.path.join(scratch, second))
+    assert sorted(os.listdir(scratch)) == ["csv", "text"]
+
+
+def test_hours_do_not_depend_on_the_session_clock(spark):
+    """The hours around both clock changes of New York, of which its clock skips one and repeats one."""
+    instants = [1710053999, 1710054000, 1710057600, 1730608200, 1730611800, 1730615400]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(s,) for s in instants], "s long").select(bucket_of(F.timestamp_seconds("s")).alias("b"))
+        got = [r.b for r in df.collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == ["2024-03-10--06", "2024-03-10--07", "2024-03-10--08", "2024-11-03--04", "2024-11-03--05", "2024-11-03--06"]

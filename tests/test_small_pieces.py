@@ -30,7 +30,7 @@ def test_instant_of_ignores_session_zone(spark):
     previous = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
-        (row,) = spark.range(1).select(F.unix_seconds(instant_of(spark, "2024-07-01 00:00:00")).alias("s")).collect()
+        (row,) = spark.range(1).select(F.unix_seconds(F.lit(instant_of("2024-07-01 00:00:00"))).alias("s")).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert row.s == int(datetime.datetime(2024, 7, 1, tzinfo=datetime.timezone.utc).timestamp())

@@ -185,17 +185,18 @@ def test_micro_batches_bounded_by_bytes(spark, scratch):
     assert totals == sorted(["120)", "45)", "200)", "3)", "100)", "200)", "10)", "300)"])
 
 
-def test_backfill_resumes_after_stop_between_writes(spark, scratch):
+def test_backfill_resumes_after_stop_between_writes(spark, scratch, monkeypatch):
     """Lines committed but totals not yet written: a second start writes the totals only."""
     landing = os.path.join(scratch, "in")
     two_files(landing)
     batch_out, stream_out, ck = (os.path.join(scratch, n) for n in ("b", "s", "ck"))
     cut = "2021-03-02 00:00:00"
     jobs.csv_usage_job(spark, landing, os.path.join(scratch, "all"))
-    from runtally.functions.lines import instant_of
-
-    history = jobs.csv_records(spark, landing, landed_before=instant_of(spark, cut))
-    jobs.commit_outputs(spark, [(jobs.usage_lines(history), batch_out)])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jobs, "key_totals", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.backfill_then_stream(spark, landing, batch_out, stream_out, ck, cutoff=cut)
+    assert os.path.exists(batch_out)
     q = jobs.backfill_then_stream(spark, landing, batch_out, stream_out, ck, cutoff=cut)
     q.awaitTermination()
     both = read_written_lines(spark, batch_out).unionByName(read_written_lines(spark, stream_out))
@@ -225,3 +226,38 @@ def test_one_failing_stream_stops_the_other(spark, scratch):
     with pytest.raises(Exception):
         streams.run_together(spark, [failing, running])
     assert not running.isActive and not failing.isActive
+
+
+def test_backfill_loses_no_file(spark, scratch):
+    """Settings that would skip files, and files that neither pass reads, stop the start."""
+    landing = os.path.join(scratch, "in")
+    two_files(landing)
+    folders = [os.path.join(scratch, n) for n in ("b", "s", "ck")]
+    with pytest.raises(ValueError, match="future"):
+        jobs.backfill_then_stream(spark, landing, *folders, cutoff="2999-01-01 00:00:00")
+    assert os.listdir(scratch) == ["in"]
+    jobs.backfill_then_stream(spark, landing, *folders, cutoff="2021-03-02 00:00:00").awaitTermination()
+    for changed in ({"cutoff": "2021-03-03 00:00:00"}, {"cutoff": "2021-03-02 00:00:00", "key": "date"}):
+        with pytest.raises(ValueError, match="was started with"):
+            jobs.backfill_then_stream(spark, landing, *folders, **changed)
+    late = land(landing, "late.csv", CLEAN_LINES[:1], mtime=T1)
+    with pytest.raises(RuntimeError, match="late.csv"):
+        jobs.backfill_then_stream(spark, landing, *folders, cutoff="2021-03-02 00:00:00")
+    os.utime(late)
+    jobs.backfill_then_stream(spark, landing, *folders, cutoff="2021-03-02 00:00:00").awaitTermination()
+    assert read_written_lines(spark, folders[1]).count() == 5
+
+
+def test_order_across_the_repeated_hour(spark, scratch):
+    """Two files an hour apart whose local times read the same on a New York clock in November."""
+    landing = os.path.join(scratch, "in")
+    land(landing, "b.csv", ["1,d,k,l,n,c,v,1"], mtime=1730611000)
+    land(landing, "a.csv", ["2,d,k,l,n,c,v,10"], mtime=1730614600 - 60)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = os.path.join(scratch, "out")
+        streams.start_csv_usage_stream(spark, landing, out, os.path.join(scratch, "ck")).awaitTermination()
+        got = {(r.bucket, r.value.rsplit("=", 1)[1]) for r in read_written_lines(spark, out).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == {("2024-11-03--05", "1)"), ("2024-11-03--06", "11)")}
