@@ -25,9 +25,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Compute `df` once and go on from its checkpoint, so that a lost executor costs no recomputation."""
+    """Compute `df` once and go on from its checkpoint, so that a lost executor costs no recomputation.
+
+    Spark deletes shuffle files when the garbage collector of its driver finds their plan unused.
+    That may take longer than a whole job, so each checkpoint asks for it: the files
+    of the steps before it then go.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    done = df.checkpoint()
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return done
 
 
 def sent_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:

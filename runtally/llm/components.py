@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .join(lowest, "hi")
             .select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
         )
-        large = _downward(large)
+        large = large.where("hi <> lo")
         lowest = large.groupBy("hi").agg(F.min("lo").alias("least"))
         small = large.join(lowest, "hi").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
         after, new_state = _settle(_downward(small.union(lowest)))
