@@ -49,3 +49,9 @@ def test_licence_notices_are_found_and_other_talk_is_not(spark):
     found = scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     families = {r.doc_id: [(x.line, x.family) for x in r.licences] for r in found}
     assert families == {1: [(1, "MIT")], 2: [(0, "Apache-2.0")], 3: [], 4: [], 5: [], 6: []}
+
+
+def test_reserved_rights_are_a_notice_and_talk_of_rights_is_none(spark):
+    texts = ["Some text.\nAll rights reserved.", "The table was reserved for all of us.", "You have all rights to be here."]
+    found = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [(x.line, x.family) for x in r.licences] for r in found} == {0: [(1, "Rights-reserved")], 1: [], 2: []}
