@@ -55,3 +55,11 @@ def test_reserved_rights_are_a_notice_and_talk_of_rights_is_none(spark):
     texts = ["Some text.\nAll rights reserved.", "The table was reserved for all of us.", "You have all rights to be here."]
     found = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: [(x.line, x.family) for x in r.licences] for r in found} == {0: [(1, "Rights-reserved")], 1: [], 2: []}
+
+
+def test_notices_wrapped_over_lines_are_found_once(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met."
+    gpl = "You can redistribute it and/or modify it under the terms of the GNU\nGeneral Public License as published by the Free Software\nFoundation."
+    texts = [bsd, f"Some code.\n{gpl}\nMore text.", "Released under the MIT License.\nReleased under the MIT License."]
+    found = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [(x.line, x.family) for x in r.licences] for r in found} == {0: [(0, "BSD")], 1: [(1, "GPL")], 2: [(0, "MIT"), (1, "MIT")]}
