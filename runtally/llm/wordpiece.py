@@ -25,7 +25,8 @@ WORD, INNER, LOST = 0, 1, 2
 def piece_trie(first: list[bytes], inner: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Nodes in order of depth as (parent, byte, failure link, pieces popped on it).
 
-    `first` are the pieces that may open a word, `inner` those that may follow another.
+    `first` are the pieces that may open a word, `inner` those that may follow another.  An
+    empty piece in `first` opens words that no other one opens.
     """
     children: list[dict[int, int]] = [{}, {}, {}]
     is_piece = [False, False, False]
@@ -40,6 +41,8 @@ def piece_trie(first: list[bytes], inner: list[bytes]) -> tuple[np.ndarray, np.n
                 node = children[node][byte]
             is_piece[node] = True
     fail, pops = [LOST] * len(children), [0] * len(children)
+    if b"" in first:
+        fail[WORD], pops[WORD] = INNER, 1
     order, level = [], [WORD, INNER]
     while level:
         following = []
@@ -67,14 +70,20 @@ def automaton(nodes: np.ndarray, fail: np.ndarray, pops: np.ndarray, size: np.nd
     popped = np.zeros((int(size[0]), 256), np.uint8)
     at_end = np.zeros(int(size[0]), np.int32)
     at_end[[WORD, LOST]] = -1
-    for root in (WORD, INNER):
+    for root in (INNER, WORD):
+        if fail[root] == INNER:
+            following[root] = following[INNER]
+            popped[root] = np.where(following[INNER] == LOST, 0, pops[root])
         own = nodes[nodes[:, 1] == root]
         following[root, own[:, 2]] = own[:, 0]
+        popped[root, own[:, 2]] = 0
+    # After an empty piece a failure link leads to an inner node of the same depth, so those come first.
     depth = np.zeros(int(size[0]), np.int32)
+    depth[WORD] = 1
     for node, parent, _ in nodes:
-        depth[node] = depth[parent] + 1
+        depth[node] = depth[parent] + 2
     deepest = int(depth.max(initial=0))
-    for d in range(1, deepest + 1):
+    for d in range(2, deepest + 1):
         level = np.flatnonzero(depth == d)
         back = fail[level]
         following[level] = following[back]
@@ -117,7 +126,8 @@ def count_tokens(docs: DataFrame, first: list[bytes], inner: list[bytes], id_col
 
     Words are runs without ASCII white space, compared byte by byte as they are written.  A
     word is split greedily into its longest pieces, the first from `first` and the others from
-    `inner`; if that fails, the whole word is one unknown token.  Null and empty texts count 0.
+    `inner`; if that fails, the whole word is one unknown token.  An empty piece in `first` counts
+    as a token of its own before words that no other one opens.  Null and empty texts count 0.
     Other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(piece_trie(first, inner))
@@ -135,7 +145,10 @@ def count_tokens(docs: DataFrame, first: list[bytes], inner: list[bytes], id_col
 
 
 def byte_level_pieces(tokenizer_json: str) -> tuple[list[bytes], list[bytes]]:
-    """A byte-level vocabulary as word pieces: tokens led by a blank open words, the others follow."""
+    """A byte-level vocabulary as word pieces: tokens led by a blank open words, the others follow.
+
+    The blank alone becomes the empty piece, so that every word can be spelled, by single bytes if need be.
+    """
     tokens = [t for t in bpe.vocabulary_bytes(tokenizer_json) if not t.startswith(b"<|")]
     return [t[1:] for t in tokens if t[:1] == b" "], [t for t in tokens if t[:1] != b" "]
 

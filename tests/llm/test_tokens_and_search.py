@@ -56,6 +56,21 @@ def test_piece_counts_equal_greedy_splitting(spark):
         assert (row.n_tokens, row.n_words, row.n_unknown) == (sum(c or 1 for c in counts), len(counts), counts.count(None))
 
 
+def test_words_that_no_piece_opens_follow_a_piece_for_the_blank(spark):
+    rng = random.Random(4)
+    pieces = [["".join(rng.choices("abc", k=rng.randint(1, 4))).encode() for _ in range(7)] for _ in range(2)]
+    short = ["".join(rng.choices("abc", k=rng.randint(1, 9))) for _ in range(300)]
+    long = ["你好世界" * 50, "ภาษาไทย", "한국어", "hello"]
+    for words, (first, inner) in ((short, pieces), (long, wordpiece.byte_level_pieces(bpe.read_tokenizer()))):
+        opening, following = set(first) - {b""}, set(inner)
+        df = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
+        for row in wordpiece.count_tokens(df, [*first, b""], inner).collect():
+            word = words[row.doc_id].encode()
+            opened = any(word.startswith(piece) for piece in opening)
+            count = greedy(word, opening, following) if opened else greedy(word, following, following)
+            assert (row.n_tokens, row.n_unknown) == ((1, 1) if count is None else (count + (not opened), 0))
+
+
 def test_top_k_equals_a_full_scan(spark):
     rng = random.Random(6)
     rows = [(i, [float(rng.randint(-9, 9)) for _ in range(5)]) for i in range(200)] + [(200, None), (220, [float("inf")] * 5), (None, [1.0] * 5)]
