@@ -8,7 +8,8 @@ around it, and a logistic model turns a document's hits into a score.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,18 +25,36 @@ FITTED_TOXIC, FITTED_CLEAN = 4_000, 8_000
 #: Words on either side of a hit that are searched for quotation marks.
 WINDOW = 8
 _QUOTES = re.compile("[\"“”„«»]".encode())
+#: How many times as common a term must be in toxic texts as in clean ones.
+CONTRAST = 20
 _WORD_BYTES = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _LOWER[~_WORD_BYTES] = 32
 
 
+def unquoted_words(text: str) -> set[str]:
+    """The words, in small letters, that do not stand within quotation marks."""
+    text = text.lower()
+    marks = [m.start() for m in re.finditer("[\"“”„«»]", text)]
+    if not marks:
+        return set(re.findall(r"\w+", text))
+    words = list(re.finditer(r"\w+", text))
+    found = set()
+    for i, word in enumerate(words):
+        left = bisect_left(marks, word.start()) - bisect_left(marks, words[max(0, i - WINDOW)].start() - 1)
+        right = bisect_left(marks, words[min(len(words) - 1, i + WINDOW)].end() + 1) - bisect_left(marks, word.end())
+        if not (left % 2 and right % 2):
+            found.add(word.group())
+    return found
+
+
 def learn_terms(toxic: list[str], clean: list[str], shortest: int = 4, support: float = 0.01) -> list[bytes]:
-    """Words and stems that mark toxic texts and occur in no clean one.
+    """Words and stems that mark toxic texts: outside quotation, they are at least CONTRAST times as common there as in clean ones.
 
     A stem's support is the number of different words before it, so text that is merely copied
     from document to document gives none; it must reach `support` of the toxic texts, and more
-    than chance gives one of so many stems that happens to miss all clean texts.  Of
+    than chance gives one of so many stems that happens to be as rare in clean texts.  Of
     stems that extend one another, the longest one that keeps nearly all support is taken.
     """
     before: dict[str, set] = defaultdict(set)
@@ -44,12 +63,26 @@ def learn_terms(toxic: list[str], clean: list[str], shortest: int = 4, support:
         for previous, word in zip(["", *words], words):
             for n in range(shortest, min(len(word), 12) + 1):
                 before[word[:n]].add(previous)
-    least = max(3, support * len(toxic), (np.log(len(before) + 1) + 3) / np.log1p((len(clean) + 1) / (len(toxic) + 1)))
+    least = max(3, support * len(toxic))
     found = {stem: len(seen) for stem, seen in before.items() if len(seen) >= least}
-    for text in clean:
-        for word in set(re.findall(r"\w+", text.lower())):
-            for n in range(shortest, min(len(word), 12) + 1):
-                found.pop(word[:n], None)
+
+    def texts_with(texts: list[str]) -> Counter:
+        return Counter(stem for text in texts for stem in {
+            word[:n] for word in unquoted_words(text) for n in range(shortest, min(len(word), 12) + 1) if word[:n] in found
+        })
+
+    in_toxic, in_clean = texts_with(toxic), texts_with(clean)
+    usual = (len(toxic) + 1) / (len(toxic) + len(clean) + 2)
+
+    def marks_toxic(stem: str) -> bool:
+        seen, exceptions = min(found[stem], in_toxic[stem]), in_clean[stem]
+        if in_toxic[stem] * (len(clean) + 1) < CONTRAST * exceptions * (len(toxic) + 1):
+            return False
+        share = seen / (seen + exceptions)
+        surprise = seen * np.log(share / usual) + (exceptions * np.log((1 - share) / (1 - usual)) if exceptions else 0)
+        return share > usual and surprise >= np.log(len(before) + 1) + 3
+
+    found = {stem: n for stem, n in found.items() if marks_toxic(stem)}
     longer = {stem[:-1] for stem, n in found.items() if n >= 0.8 * found.get(stem[:-1], n + n)}
     ends = [stem for stem in found if stem not in longer]
     return sorted(s.encode() for s in ends if not any(s != t and s.startswith(t) for t in ends))
@@ -60,7 +93,7 @@ def distinctive_terms(terms: list[bytes], clean: list[str], shortest: int = 5, m
     texts = pa.array(clean[:2_000])
     return {
         term for term in terms
-        if len(term) >= shortest and (hit_counts(texts, misspelling_automaton([term], {term})).sum(axis=1) > 0).sum() <= most * len(texts)
+        if len(term) >= shortest and (hit_counts(texts, misspelling_automaton([term], {term}))[:, 1] > 0).sum() <= most * len(texts)
     }
 
 

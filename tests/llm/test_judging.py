@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runtally.llm.language_model import judge_quality
 from runtally.llm.licences import scan_licences
-from runtally.llm.toxicity import hit_counts, misspelling_automaton, toxicity_scores
+from runtally.llm.toxicity import hit_counts, learn_terms, misspelling_automaton, toxicity_scores
 
 
 def tables(spark, *names):
@@ -41,6 +41,18 @@ def test_misspellings_and_quotations_are_told_apart():
     assert hit_counts(pa.array(texts), automaton).tolist() == [[1, 3, 0, 0], [1, 0, 0, 0], [0, 0, 1, 0], [0, 0, 0, 0], [0, 0, 0, 0]]
 
 
+def test_clean_quotations_and_a_wrong_label_leave_a_term_in_the_lexicon(spark):
+    # Texts and insults made up for this test.
+    words = ["".join(chr(97 + i // 26**k % 26) for k in range(3)) for i in range(0, 9000, 30)]
+    toxic = [f"{word} idiot went home" for word in words[:100]]
+    clean = [f"{word} friend went home" for word in words[100:]] + ['he wrote "you idiot" there'] * 9 + ["that idiot again"]
+    assert learn_terms(toxic, clean) == [b"idiot"]
+    rows = [(i, text, int(i < 100)) for i, text in enumerate([*toxic, *clean])]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity_scores(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic")).collect()
+    assert all((r.score >= 0.5) == (r.doc_id < 100 or r.doc_id == len(rows) - 1) for r in scored)
+
+
 def test_licence_notices_are_found_and_other_talk_is_not(spark):
     rows = [
         (1, "Some text.\nReleased under the MIT License."), (2, "licensed under the apache license version 2.0"), (3, "Her driving licence was lost."),
