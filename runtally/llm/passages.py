@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from runtally.llm.checkpoints import cut, sent_if_small
 from runtally.llm.shingles import in_slices, mix, text_bytes
 
-#: Bytes of text in one suffix array, on average, and occurrences of a hash beyond which
+#: Bytes of text in one suffix array, on average, and occurrences of a hash; beyond either
 #: its passages are dealt out one by one, so that equal ones fall together before they are sorted.
 ARRAY_BYTES, MOST_TOGETHER = 1 << 20, 5_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -106,6 +106,13 @@ def _ranges(owner: np.ndarray, flags: np.ndarray, slices: int) -> list[list[int]
     return found
 
 
+def shared_hashes(runs: DataFrame, length: int) -> DataFrame:
+    """The hashes that occur more than once: `key`, and whether their passages are too many, or too long in all, to be sorted together."""
+    covered = F.sum(F.col("last").cast("long") - F.col("first") + length)
+    shared = runs.groupBy("key").agg(F.sum("weight").alias("times"), covered.alias("covered")).where("times > 1")
+    return shared.select("key", ((F.col("times") > MOST_TOGETHER) | (F.col("covered") > ARRAY_BYTES)).alias("alone"))
+
+
 def repeated_passages(docs: DataFrame, length: int = 200, keep_first: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The bytes of every text that lie in a passage of `length` bytes occurring elsewhere.
 
@@ -129,8 +136,7 @@ def repeated_passages(docs: DataFrame, length: int = 200, keep_first: bool = Tru
             yield pa.RecordBatch.from_arrays(columns, ["id", "first", "last", "key", "weight"])
 
     found = single.mapInArrow(runs, "id long, first int, last int, key long, weight int")
-    shared = found.groupBy("key").agg(F.sum("weight").alias("times")).where("times > 1")
-    hits = found.join(shared, "key").groupBy("id").agg(F.collect_list(F.struct("first", "last", "key", (F.col("times") > MOST_TOGETHER).alias("alone"))).alias("runs"))
+    hits = found.join(shared_hashes(found, length), "key").groupBy("id").agg(F.collect_list(F.struct("first", "last", "key", "alone")).alias("runs"))
     hits = cut(hits)
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,18 +152,21 @@ def repeated_passages(docs: DataFrame, length: int = 200, keep_first: bool = Tru
 
         for batch in in_slices(batches, size=1 << 20):
             part: list[tuple] = []
+            sent: set[tuple] = set()
             for row in rows(batch):
-                part.append(row)
+                # Equal slices of a part bring their bytes once.
+                part.append(row if row[2:4] not in sent else (*row[:4], None))
+                sent.add(row[2:4])
                 if len(part) == 20_000:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*part)], ["id", "start", "key", "same", "bytes"])
-                    part = []
+                    part, sent = [], set()
             if part:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*part)], ["id", "start", "key", "same", "bytes"])
 
     with_hits = single.join(sent_if_small(hits.select("id")), "id", "left_semi").join(hits, "id")
     members = with_hits.select("id", "text", "runs").mapInArrow(slices, "id long, start long, key long, same binary, bytes binary")
     # Equal slices are sorted as one, at the place of the first of them.
-    distinct = members.groupBy("key", "same").agg(F.min(F.struct("id", "start")).alias("place"), F.count("*").alias("times"), F.first("bytes").alias("bytes"))
+    distinct = members.groupBy("key", "same").agg(F.min(F.struct("id", "start")).alias("place"), F.count("*").alias("times"), F.first("bytes", ignorenulls=True).alias("bytes"))
     distinct = distinct.select("key", "same", "place.*", "times", "bytes")
     distinct = cut(distinct)
     buckets = int((distinct.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // ARRAY_BYTES) + 1
