@@ -1,9 +1,9 @@
-"""Removal of passages that occur more than once, by longest-previous-factor arrays.
+"""Removal of passages that occur more than once, by sorting all passages of one length.
 
-In suffix order, with equal suffixes in text order, the nearest earlier position before a
-suffix tells whether its first `length` bytes have occurred before.  Suffixes are dealt out
+With equal passages in text order, the neighbour before a passage tells whether its
+`length` bytes have occurred before.  Passages are dealt out
 by the least hash among the short byte strings in their first `length` bytes, which equal
-passages share wherever they stand, so each group of equal suffixes meets in one small suffix array.
+passages share wherever they stand, so each group of equal passages meets in one small array.
 """
 
 from __future__ import annotations
