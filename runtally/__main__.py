@@ -80,11 +80,9 @@ def main(argv: list[str] | None = None) -> None:
             spark, args.csv_landing, args.text_landing, args.csv_output, args.text_output, key=args.key, on_bad=args.on_bad
         )
     elif args.command == "dual-stream":
-        checkpoint = args.checkpoint.rstrip("/")
-        streams.run_together(spark, [
-            streams.start_csv_usage_stream(spark, args.csv_landing, args.csv_output, f"{checkpoint}/csv", key=args.key, trigger=trigger),
-            streams.start_text_usage_stream(spark, args.text_landing, args.text_output, f"{checkpoint}/text", key=args.key, trigger=trigger),
-        ])
+        streams.run_together(spark, streams.start_dual_usage_stream(
+            spark, args.csv_landing, args.text_landing, args.csv_output, args.text_output, args.checkpoint, key=args.key, trigger=trigger
+        ))
     elif args.command in ("csv-stream", "text-stream"):
         start = streams.start_csv_usage_stream if args.command == "csv-stream" else streams.start_text_usage_stream
         query = start(spark, args.landing, args.output, args.checkpoint, key=args.key, trigger=trigger)

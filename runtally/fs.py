@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in ``folder``, sorted; none if it does not exist."""
+    fs, jpath = _fs(spark, folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath)) if fs.exists(jpath) else []
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, jsrc = _fs(spark, src)
     jdst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)

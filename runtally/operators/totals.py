@@ -36,6 +36,7 @@ _PS, _PC = "__rt_ps", "__rt_pc"  # inclusive running sum and running count of no
 _WS, _WC = "__rt_ws", "__rt_wc"  # the same, within one block
 _BS, _BC = "__rt_bs", "__rt_bc"  # sum and count of one block
 _OS, _OC = "__rt_os", "__rt_oc"  # sum and count of all earlier blocks of the key
+_BASE = "__rt_base"  # the key's total before the first row
 
 ColumnLike = str | Column
 
@@ -141,6 +142,7 @@ def running_total(
     levels: Sequence[Level] = (),
     output: str = TOTAL_COLUMN,
     overflow: str = "long",
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """``df`` with ``output``: the running total of ``value`` per ``keys`` in ``order``.
 
@@ -148,6 +150,8 @@ def running_total(
     ``levels`` (finest first) split the work into blocks as described in the
     module docstring; with none, one window per key is used.  ``overflow`` is
     ``"long"`` (a 64-bit total) or ``"wrap32"`` (folded into a signed 32-bit int).
+    ``initial`` holds totals to go on from, one row per key (``keys`` and ``output``), as
+    :func:`key_totals` gives them for the rows that came before.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if overflow not in ("long", "wrap32"):
@@ -162,6 +166,10 @@ def running_total(
     )
     result = _prefix(work, list(encoded), list(levels), list(order), _V, _C)
     total = F.when(F.col(_PC) > 0, F.col(_PS))
+    if initial is not None:
+        before = initial.select(*[c.alias(n) for n, c in _encode_keys(initial, keys).items()], F.col(output).cast("long").alias(_BASE))
+        result = result.join(before, on=list(encoded), how="left")
+        total = F.coalesce(total + F.col(_BASE), total, F.col(_BASE))
     total = wrap_int32(total) if overflow == "wrap32" else total.cast("long")
     return result.withColumn(output, total).select(*columns, output)
 

@@ -1,5 +1,5 @@
-"""Sinks: labelled text lines into (hourly) folders, in batch or as a stream."""
+"""Sinks: labelled text lines into (hourly) folders."""
 
-from runtally.sinks.text import commit_outputs, read_written_lines, start_line_stream, write_lines
+from runtally.sinks.text import commit_outputs, publish, read_written_lines, write_lines
 
-__all__ = ["commit_outputs", "read_written_lines", "start_line_stream", "write_lines"]
+__all__ = ["commit_outputs", "publish", "read_written_lines", "write_lines"]

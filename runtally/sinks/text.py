@@ -3,8 +3,9 @@
 Batch writes go to a hidden sibling folder first and are committed by renaming
 it once every output of the job is written, so a failed job leaves no output
 behind (and a job with two outputs commits both or neither).  Part files roll by
-record count (``maxRecordsPerFile``); a stream also starts new files with every
-micro-batch.  Existing outputs are never overwritten.
+size: one that grew beyond ``max_part_bytes`` is dealt out over several before the
+commit.  A stream writes each micro-batch like a batch, so its parts also roll with every
+trigger.  Existing outputs are never overwritten.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from runtally import fs
 
-DEFAULT_MAX_RECORDS_PER_FILE = 1_000_000
+DEFAULT_MAX_PART_BYTES = 128 << 20
+_FOLDER = r"/bucket=([^/]+)/[^/]*$"
 
 
 def _writer_frame(df: DataFrame, value: str, bucket: str | None) -> DataFrame:
@@ -30,7 +31,7 @@ def write_lines(
     *,
     value: str = "value",
     bucket: str | None = "bucket",
-    max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
+    max_part_bytes: int = DEFAULT_MAX_PART_BYTES,
 ) -> None:
     """Write ``value`` as one line per row into ``path`` (``bucket=...`` sub-folders if given).
 
@@ -42,10 +43,35 @@ def write_lines(
         # One shuffle that gathers each hour's lines into few tasks (few files per
         # folder); adaptive execution splits an oversized hour over several tasks.
         frame = frame.hint("rebalance", "bucket")
-    writer = frame.write.mode("errorifexists").option("maxRecordsPerFile", str(max_records_per_file))
+    writer = frame.write.mode("errorifexists")
     if bucket:
         writer = writer.partitionBy("bucket")
     writer.text(path)
+    split_large_parts(df.sparkSession, path, max_part_bytes, bucket is not None)
+
+
+def split_large_parts(spark: SparkSession, path: str, max_part_bytes: int, bucketed: bool = True) -> None:
+    """Deal out every text file below ``path`` that is larger than ``max_part_bytes`` over several.
+
+    Call it on a folder that this run has just written and nobody reads yet.  Spark reads each
+    large file in stretches of that size and writes every stretch as a part of its own, so
+    a part exceeds the size by one line at most.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    large = [row.path for row in files.where(F.col("length") > max_part_bytes).select("path").toLocalIterator()]
+    if not large:
+        return
+    session = spark.newSession()  # with a split size of its own
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(max_part_bytes))
+    session.conf.set("spark.sql.files.openCostInBytes", str(max_part_bytes))  # never two stretches in one task
+    lines = session.read.option("recursiveFileLookup", "true").text(large)
+    if bucketed:
+        folder = F.regexp_extract("_metadata.file_path", _FOLDER, 1).alias("bucket")
+        lines.select("value", folder).write.mode("append").partitionBy("bucket").text(path)
+    else:
+        lines.write.mode("append").text(path)
+    for name in large:
+        fs.remove_own(spark, name)
 
 
 def commit_outputs(
@@ -54,7 +80,7 @@ def commit_outputs(
     *,
     value: str = "value",
     bucket: str | None = "bucket",
-    max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
+    max_part_bytes: int = DEFAULT_MAX_PART_BYTES,
 ) -> None:
     """Write every (frame, path) pair, then commit all of them, or none if any write or commit fails."""
     folders = [path.rstrip("/") + "/" for _, path in outputs]
@@ -70,7 +96,7 @@ def commit_outputs(
         for df, path in outputs:
             tmp = fs.pending_path(path)
             pending.append((tmp, path))
-            write_lines(df, tmp, value=value, bucket=bucket, max_records_per_file=max_records_per_file)
+            write_lines(df, tmp, value=value, bucket=bucket, max_part_bytes=max_part_bytes)
         for tmp, path in pending:
             fs.rename(spark, tmp, path)
             committed.append((tmp, path))
@@ -82,51 +108,27 @@ def commit_outputs(
         raise
 
 
-def start_line_stream(
-    df: DataFrame,
-    path: str,
-    checkpoint: str,
-    *,
-    value: str = "value",
-    bucket: str | None = "bucket",
-    trigger: dict | None = None,
-    tasks_per_bucket: int = 4,
-    max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
-    name: str | None = None,
-) -> StreamingQuery:
-    """Start a stream writing ``value`` lines into ``path``, exactly once via ``checkpoint``.
-
-    ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: read what is
-    there and stop, ``{"availableNow": True}``).  New files nearly all belong to the
-    current hour, so up to ``tasks_per_bucket`` tasks write each bucket's lines of a micro-batch.
+def publish(spark: SparkSession, written: str, path: str) -> None:
+    """Move the files and folders below ``written`` to the same places below ``path``.
+
+    A folder that ``path`` does not have yet moves as a whole.  Where an earlier call was
+    stopped, the next one moves what is left.
     """
-    frame = _writer_frame(df, value, bucket)
-    if bucket:
-        # A micro-batch writes a few files per hour folder instead of one per task.
-        frame = frame.repartition("bucket", F.pmod(F.xxhash64("value"), F.lit(tasks_per_bucket)))
-    writer = (
-        frame.writeStream.format("text")
-        .outputMode("append")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .option("maxRecordsPerFile", str(max_records_per_file))
-        .trigger(**(trigger or {"availableNow": True}))
-    )
-    if bucket:
-        writer = writer.partitionBy("bucket")
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+    for name in fs.names(spark, written):
+        if name.startswith(("_", ".")):
+            continue
+        source, target = f"{written}/{name}", f"{path}/{name}"
+        if not fs.exists(spark, target):
+            fs.rename(spark, source, target)
+        else:
+            publish(spark, source, target)
 
 
 def read_written_lines(spark: SparkSession, path: str, *, bucket: bool = True) -> DataFrame:
-    """Lines written by :func:`write_lines` or a line stream, with ``bucket`` from the folder name.
-
-    A stream's output is read through its commit log, so only committed files count.
-    """
+    """Lines written by :func:`write_lines` or a line stream, with ``bucket`` from the folder name."""
     df = spark.read.text(path)
     if not bucket:
         return df.select("value")
-    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/bucket=([^/]+)/[^/]*$", 1)
+    folder = F.regexp_extract("_metadata.file_path", _FOLDER, 1)
     return df.select(folder.alias("bucket"), "value")
 

@@ -10,6 +10,8 @@ line is then always parsed and checked, however the query prunes columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -31,9 +33,12 @@ def read_csv(
     check_all_fields: bool = True,
     landed_before: Column | None = None,
     landed_since: Column | None = None,
+    files: Sequence[str] | None = None,
 ) -> DataFrame:
     """Rows of the CSV files in folder ``path`` with file name and arrival columns.
 
+    ``files`` names the paths to read if not all visible ones are wanted.
+
     ``landed_before`` / ``landed_since`` (instants) keep only files modified before
     / at or after them; the filter reaches the file listing, so other files are
     never opened.  ``check_all_fields`` keeps a filter that makes every scan parse (and so
@@ -60,7 +65,10 @@ def read_csv(
         elif max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         reader = reader.option("maxFileAge", max_file_age or ANY_AGE)
-    df = in_folder(reader.option("recursiveFileLookup", "true").csv(path), spark, path)
+    if files is None:
+        df = in_folder(reader.option("recursiveFileLookup", "true").csv(path), spark, path)
+    else:
+        df = reader.csv(list(files))
     df = landed_between(df, landed_before, landed_since)
     names = [f.name for f in schema.fields]
     # Always true (a 32-bit hash is at least the smallest int), but it reads every

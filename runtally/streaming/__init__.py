@@ -1,5 +1 @@
-"""Structured Streaming: keyed running totals in checkpointed state, and the stream jobs."""
-
-from runtally.streaming.state import stream_running_total
-
-__all__ = ["stream_running_total"]
+"""Structured Streaming: keyed running totals and other tables kept up to date as files land."""

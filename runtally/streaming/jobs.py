@@ -1,9 +1,8 @@
 """The usage jobs as streams over landing folders.
 
 Each stream takes every new file of its landing folder once (in order of
-landing), keeps each key's total in checkpointed state, and appends labelled
-lines into hourly folders through Spark's file sink, whose commit log makes the
-output exactly-once across restarts.  ``trigger`` picks the mode: the default
+landing), keeps each key's total in a stored table, and adds labelled lines to hourly
+folders, exactly once across restarts (see :mod:`runtally.streaming.totals`).  ``trigger`` picks the mode: the default
 ``{"availableNow": True}`` reads the files present at start and stops;
 ``{"processingTime": "10 seconds"}`` keeps running and picks up files as they land.
 """
@@ -16,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from runtally.functions.lines import bucket_of, finish_line, render_line_head
+from runtally.operators.landing import landing_levels
 from runtally.operators.records import parse_lines
+from runtally.operators.totals import running_total
 from runtally.schema import KEY_COLUMN, MEASURE_COLUMN, RECORD_COLUMNS
-from runtally.sinks.text import start_line_stream
 from runtally.sources.csv import read_csv
-from runtally.sources.files import ARRIVAL, ARRIVAL_ORDER, FILE_NAME, SPLIT, with_positions
+from runtally.sources.files import ARRIVAL, FILE_NAME, POSITION, SPLIT
 from runtally.sources.text import read_lines
-from runtally.streaming.state import stream_running_total
+from runtally.streaming.totals import DEFAULT_PARTITIONS, TotalledOutput, start_line_stream, start_total_stream
 
 DEFAULT_MAX_FILES_PER_TRIGGER = 1000
 # Files land with their delivery time as modification time, which may be far in
@@ -76,46 +75,23 @@ def text_stream_records(
     return parse_lines(lines, "value", on_bad=on_bad, passthrough=[FILE_NAME, ARRIVAL, SPLIT])
 
 
-def stream_lines(records: DataFrame, key=KEY_COLUMN, *, initial: DataFrame | None = None, bucket_tz: str = "UTC") -> DataFrame:
-    """(bucket, value) lines of streaming records (not yet numbered) with their running totals.
-
-    Each record is rendered on the JVM up to its total, numbered in scan order, and
-    only the key, count, arrival columns and that line head go through the
-    stateful step.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    carried = [*keys, MEASURE_COLUMN, ARRIVAL, FILE_NAME, SPLIT]
-    # As a number, since Python reads timestamps on the session's clock, which repeats an hour in autumn.
-    records = records.withColumn(ARRIVAL, F.unix_micros(ARRIVAL))
-    slim = records.select(
-        *[F.col(c) for c in dict.fromkeys(carried)], render_line_head().alias("__line_head")
-    )
-    totals = stream_running_total(with_positions(slim), keys, MEASURE_COLUMN, ARRIVAL_ORDER, initial=initial)
-    return totals.select(
-        bucket_of(F.timestamp_micros(ARRIVAL), bucket_tz).alias("bucket"),
-        finish_line("__line_head", "total_user_count").alias("value"),
-    )
-
-
 def start_csv_usage_stream(
     spark: SparkSession,
     landing: str,
     output: str,
     checkpoint: str,
     *,
-    key=KEY_COLUMN,
-    trigger: dict | None = None,
-    initial: DataFrame | None = None,
     max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
     max_file_age: str = DEFAULT_MAX_FILE_AGE,
     max_bytes_per_trigger: str | None = None,
-    name: str | None = None,
+    **options,
 ) -> StreamingQuery:
-    """Start the CSV usage job as a stream (see the module docstring for ``trigger``).
+    """Start the CSV usage job as a stream.
 
     A micro-batch takes at most ``max_files_per_trigger`` files, or at most
-    ``max_bytes_per_trigger`` bytes when that is given; this bounds the rows one
-    key brings to one task of the stateful step.
+    ``max_bytes_per_trigger`` bytes when that is given.  ``options`` are those of
+    :func:`runtally.streaming.totals.start_line_stream`: ``key``, ``trigger``, ``initial``,
+    ``partitions``, ``max_part_bytes``, ``bucket_tz`` and ``name``.
 
     ``max_file_age`` bounds how far a new file's modification time may lag behind
     the newest one seen; the source forgets older files, which keeps its log of
@@ -128,7 +104,7 @@ def start_csv_usage_stream(
         max_file_age=max_file_age,
         max_bytes_per_trigger=max_bytes_per_trigger,
     )
-    return start_line_stream(stream_lines(records, key, initial=initial), output, checkpoint, trigger=trigger, name=name)
+    return start_line_stream(records, output, checkpoint, **options)
 
 
 def start_text_usage_stream(
@@ -137,14 +113,15 @@ def start_text_usage_stream(
     output: str,
     checkpoint: str,
     *,
-    key=KEY_COLUMN,
-    trigger: dict | None = None,
     max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
     max_file_age: str = DEFAULT_MAX_FILE_AGE,
     max_bytes_per_trigger: str | None = None,
-    name: str | None = None,
+    **options,
 ) -> StreamingQuery:
-    """Start the lenient text usage job as a stream: invalid lines are dropped."""
+    """Start the lenient text usage job as a stream: invalid lines are dropped.
+
+    The arguments are those of :func:`start_csv_usage_stream`.
+    """
     records = text_stream_records(
         spark,
         landing,
@@ -152,7 +129,7 @@ def start_text_usage_stream(
         max_file_age=max_file_age,
         max_bytes_per_trigger=max_bytes_per_trigger,
     )
-    return start_line_stream(stream_lines(records, key), output, checkpoint, trigger=trigger, name=name)
+    return start_line_stream(records, output, checkpoint, **options)
 
 
 def start_csv_row_stream(
@@ -184,6 +161,23 @@ def start_csv_row_stream(
     )
 
 
+def start_dual_usage_stream(
+    spark: SparkSession, csv_landing: str, text_landing: str, csv_output: str, text_output: str, checkpoint: str, **options
+) -> list[StreamingQuery]:
+    """Start both usage streams, each with its own totals, output and part of ``checkpoint``.
+
+    Hidden, half-copied and sub-folder files are skipped in both landing folders.  ``options`` go to both
+    streams; pass the result to :func:`run_together` to wait for them.
+    """
+    checkpoint = checkpoint.rstrip("/")
+    csv = start_csv_usage_stream(spark, csv_landing, csv_output, f"{checkpoint}/csv", **options)
+    try:
+        return [csv, start_text_usage_stream(spark, text_landing, text_output, f"{checkpoint}/text", **options)]
+    except Exception:
+        csv.stop()
+        raise
+
+
 def run_together(spark: SparkSession, queries: Sequence[StreamingQuery], poll_seconds: float = 1.0) -> None:
     """Wait for every query to end; if one fails, stop the others and raise its error.
 
@@ -216,29 +210,30 @@ def start_row_total_stream(
     key=KEY_COLUMN,
     value: str = MEASURE_COLUMN,
     within_file: Sequence[str] = ("file_name", "line_no"),
-    trigger: dict | None = None,
     max_files_per_trigger: int = DEFAULT_MAX_FILES_PER_TRIGGER,
     max_file_age: str = DEFAULT_MAX_FILE_AGE,
+    partitions: int = DEFAULT_PARTITIONS,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Stream a folder of Parquet record files, adding each record's running total per ``key``.
 
-    Files are taken in landing order; within a file, rows follow ``within_file``.
-    The records and their totals are appended as Parquet under ``output``.
+    Files are taken in landing order.  Within one moment of landing, rows follow ``within_file``, whose
+    first column cuts them into the blocks that are totalled side by side.  The records and their
+    totals are added as Parquet files to ``output``.
     """
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .option("maxFileAge", max_file_age)
         .parquet(landing)
-        .withColumn(ARRIVAL, F.unix_micros("_metadata.file_modification_time"))
-    )
-    totals = stream_running_total(stream, key, value, [ARRIVAL, *within_file])
-    return (
-        totals.drop(ARRIVAL)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
+        .withColumn(ARRIVAL, F.col("_metadata.file_modification_time"))
     )
+    levels = landing_levels([ARRIVAL, within_file[0]])
+
+    def total(rows: DataFrame, before: DataFrame | None) -> DataFrame:
+        totals = running_total(rows, key, value, [ARRIVAL, *within_file], levels=levels, initial=before)
+        return totals.drop(ARRIVAL, POSITION)
+
+    keys = [key] if isinstance(key, str) else list(key)
+    result = TotalledOutput(output, checkpoint, total, lambda rows, path: rows.write.parquet(path), keys, value, partitions=partitions)
+    return start_total_stream(stream, result, trigger)

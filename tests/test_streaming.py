@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,54 +13,90 @@ from pyspark.sql import functions as F
 
 from runtally.plans import jobs
 from runtally.sinks.text import read_written_lines
-from runtally.sources.csv import read_csv
 from runtally.streaming import jobs as streams
-from runtally.streaming.state import stream_running_total
+from runtally.streaming import totals
+from runtally.streaming.stored import StoredTables
+from runtally.streaming.totals import stored_totals
 from tests.helpers import CLEAN_LINES, land
 from tests.test_jobs import T1, T2, two_files
 
-SMALL = "id int, k string, v int"
-
-
-def run_small_stream(spark, landing, out, ck):
-    rows = read_csv(spark, landing, schema=spark.createDataFrame([], SMALL).schema, streaming=True, max_file_age="36500d")
-    totals = stream_running_total(rows, "k", "v", ["id"]).select("id", "k", "v", "total_user_count")
-    q = (
-        totals.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", ck)
-        .trigger(availableNow=True)
-        .start()
+def small_stream(spark, landing, out, ck, **options):
+    """Totals by id of a folder of Parquet files with rows (id, k, v)."""
+    q = streams.start_row_total_stream(
+        spark, landing, out, ck, schema="id int, k string, v int", key="k", value="v", within_file=["id"], **options
     )
     q.awaitTermination()
     assert q.exception() is None
-    return {r.id: r.total_user_count for r in spark.read.parquet(out).collect()}
+    rows = spark.read.parquet(out).collect()
+    assert len({r.id for r in rows}) == len(rows)
+    return {r.id: r.total_user_count for r in rows}
+
 
+def land_rows(folder, name, rows, mtime):
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, name)
+    ids, keys, values = zip(*rows)
+    pq.write_table(pa.table({"id": pa.array(ids, pa.int32()), "k": pa.array(keys), "v": pa.array(values, pa.int32())}), path)
+    os.utime(path, (mtime, mtime))
 
-def test_restarts_keep_state(spark, scratch):
+
+def test_restarts_keep_totals(spark, scratch):
     landing, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
-    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
-    try:
-        land(landing, "a.csv", ["3,a,30", "1,a,10", "2,b,5", "5,a,1"], mtime=T1)
-        assert run_small_stream(spark, landing, out, ck) == {1: 10, 3: 40, 5: 41, 2: 5}
-        land(landing, "b.csv", ["6,a,100", "7,b,1", "0,a,1000"], mtime=T1 + 60)
-        step2 = run_small_stream(spark, landing, out, ck)
-        assert {i: step2[i] for i in (0, 6, 7)} == {0: 1041, 6: 1141, 7: 6}
-        with open(os.path.join(landing, "a.csv"), "a") as f:
-            f.write("8,a,7\n")
-        step3 = run_small_stream(spark, landing, out, ck)
-        assert step3 == step2 and 8 not in step3
-    finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    land_rows(landing, "a", [(3, "a", 30), (1, "a", 10), (2, "b", 5), (5, "a", 1)], T1)
+    assert small_stream(spark, landing, out, ck) == {1: 10, 3: 40, 5: 41, 2: 5}
+    land_rows(landing, "b", [(6, "a", 100), (7, "b", 1), (0, "a", 1000)], T1 + 60)
+    both = small_stream(spark, landing, out, ck)
+    assert {i: both[i] for i in (0, 6, 7)} == {0: 1041, 6: 1141, 7: 6}
+    assert small_stream(spark, landing, out, ck) == both
 
 
 def test_null_keys_and_measures(spark, scratch):
     landing, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
-    land(landing, "a.csv", ["1,,9", "2,,1", "3,x,", "4,x,5", "5,x,", "6,x,7"], mtime=T1)
-    got = run_small_stream(spark, landing, out, ck)
-    # An empty CSV string field reads as '' (not null): it is an ordinary key.
-    assert got == {1: 9, 2: 10, 3: None, 4: 5, 5: 5, 6: 12}
+    land_rows(landing, "a", [(1, None, 9), (2, None, 1), (3, "x", None), (4, "x", 5), (5, "x", None), (6, "y", None)], T1)
+    assert small_stream(spark, landing, out, ck) == {1: 9, 2: 10, 3: None, 4: 5, 5: 5, 6: None}
+    land_rows(landing, "b", [(7, None, 1), (8, "y", None), (9, "y", 4)], T1 + 1)
+    later = small_stream(spark, landing, out, ck)
+    assert {i: later[i] for i in (7, 8, 9)} == {7: 11, 8: None, 9: 4}
+
+
+@pytest.mark.parametrize("partitions", [(4, 16), (16, 4)])
+def test_totals_go_on_over_another_number_of_partitions(spark, scratch, partitions):
+    landing, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
+    rows = [(i, f"k{i % 40}", i) for i in range(400)]
+    land_rows(landing, "a", rows[:200], T1)
+    small_stream(spark, landing, out, ck, partitions=partitions[0])
+    land_rows(landing, "b", rows[200:], T1 + 1)
+    got = small_stream(spark, landing, out, ck, partitions=partitions[1])
+    assert got == {i: sum(range(i % 40, i + 1, 40)) for i in range(400)}
+    files = StoredTables(spark, stored_totals(ck)).read("totals").inputFiles()
+    assert partitions[1] / 2 < len(files) <= partitions[1]
+
+
+def test_batch_stopped_before_its_files_moved_is_finished_and_not_repeated(spark, scratch, monkeypatch):
+    landing, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
+    two_files(landing)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(totals, "publish", lambda *args: 1 / 0 if os.path.exists(args[1]) else None)
+        with pytest.raises(Exception):
+            streams.start_csv_usage_stream(spark, landing, out, ck).awaitTermination()
+    assert not os.path.exists(out)
+    streams.start_csv_usage_stream(spark, landing, out, ck).awaitTermination()
+    jobs.csv_usage_job(spark, landing, os.path.join(scratch, "batch"))
+    want = sorted(tuple(r) for r in read_written_lines(spark, os.path.join(scratch, "batch")).collect())
+    assert sorted(tuple(r) for r in read_written_lines(spark, out).collect()) == want
+
+
+def test_parts_roll_by_size_and_with_every_trigger(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
+    for j in range(2):
+        land(landing, f"f{j}.csv", CLEAN_LINES * 50, mtime=T1 + j)
+    streams.start_csv_usage_stream(spark, landing, out, ck, max_files_per_trigger=1, max_part_bytes=10_000).awaitTermination()
+    hour = os.path.join(out, "bucket=2021-03-01--10")
+    sizes = [os.path.getsize(os.path.join(hour, n)) for n in os.listdir(hour) if n.startswith("part-")]
+    assert max(sizes) < 10_000 + 300 and len(sizes) > sum(sizes) / 10_000
+    jobs.csv_usage_job(spark, landing, os.path.join(scratch, "batch"))
+    want = sorted(r.value for r in read_written_lines(spark, os.path.join(scratch, "batch")).collect())
+    assert sorted(r.value for r in read_written_lines(spark, out).collect()) == want
 
 
 def test_stream_job_equals_batch_job(spark, scratch):
