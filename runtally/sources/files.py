@@ -45,9 +45,12 @@ def in_folder(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     """
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    own = re.sub("^([^:/]+):/+", r"\1:/", system.makeQualified(folder).toUri().toString())
-    parent = F.regexp_replace(F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1), "^([^:/]+):/+", "$1:/")
-    return df.where((parent == own) & is_visible_name(F.col("_metadata.file_name")))
+    own = re.sub("^([^:/]+):///", r"\1:/", system.makeQualified(folder).toUri().toString()).rstrip("/") + "/"
+    # All paths begin with the folder's, so the length before the name tells whether a file lies directly in it.
+    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    slashes = F.when(path.startswith(own.partition(":")[0] + ":///"), 2).otherwise(0)
+    direct = F.octet_length(path) - F.octet_length(name) - slashes == len(own.encode())
+    return df.where(direct & is_visible_name(name))
 
 
 def landed_between(df: DataFrame, before: Column | None = None, since: Column | None = None) -> DataFrame:

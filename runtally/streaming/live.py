@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from runtally.schema import KEY_COLUMN, MEASURE_COLUMN, TOTAL_COLUMN
 from runtally.sources.files import ARRIVAL, FILE_NAME
 from runtally.streaming.jobs import csv_stream_records
-from runtally.streaming.stored import StoredTables
+from runtally.sinks.stored import StoredTables
 
 DAY_TOTALS = "totals"
 _KEYS = ["date", KEY_COLUMN]
@@ -61,7 +61,7 @@ def start_day_totals_stream(
 ) -> StreamingQuery:
     """Start keeping ``table`` up to date with the CSV files of ``landing``, however late they land.
 
-    Other jobs read the table with :func:`runtally.streaming.stored.read_stored`; they see a batch of files
+    Other jobs read the table with :func:`runtally.sinks.stored.read_stored`; they see a batch of files
     whole or not at all.  Each table needs a checkpoint of its own.  ``deliveries`` is the path of a Parquet table of exact arrival
     times (see :func:`day_totals`), read anew for every batch.  ``source`` takes the limits of
     :func:`runtally.streaming.jobs.csv_stream_records`.

@@ -15,7 +15,7 @@ from runtally.plans import jobs
 from runtally.sinks.text import read_written_lines
 from runtally.streaming import jobs as streams
 from runtally.streaming import totals
-from runtally.streaming.stored import StoredTables
+from runtally.sinks.stored import StoredTables
 from runtally.streaming.totals import stored_totals
 from tests.helpers import CLEAN_LINES, land
 from tests.test_jobs import T1, T2, two_files
