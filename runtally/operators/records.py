@@ -148,6 +148,28 @@ def classify_readers(df: DataFrame, line: str = "value", keep: Sequence[str] = (
     return df.select(*keep, text_outcome.alias("text_outcome"), csv_outcome.alias("csv_outcome"))
 
 
+def split_csv_lines(df: DataFrame, line: str = "value") -> DataFrame:
+    """``df`` with the record columns of its comma-separated lines, and the ``reason`` why a line is bad, else null.
+
+    Every comma separates two fields; quotes are data and nothing is trimmed.  A good line has as many fields as
+    a record, and its integer fields are empty (null) or strict integers.  The first fault counts: ``field_count``, or the
+    name of the field.  Lines that are empty or hold only spaces are skipped.
+    """
+    text = F.col(line)
+    fields = USAGE_SCHEMA.fields
+    split = df.where(~text.rlike(r"\A *\z")).withColumn("__fields", F.split(text, ",", -1))
+    reason = F.when(F.size("__fields") != len(fields), "field_count")
+    record = {}
+    for i, field in enumerate(fields):
+        part = F.get("__fields", F.lit(i))
+        if isinstance(field.dataType, IntegerType):
+            reason = reason.when((part != "") & ~is_strict_int(part), field.name)
+            part = strict_int(part)
+        record[field.name] = part
+    good = split.withColumn("reason", reason).withColumns({n: F.when(F.col("reason").isNull(), c) for n, c in record.items()})
+    return good.drop("__fields")
+
+
 def render_records(df: DataFrame, keep: Sequence[str] = (), label: str = LINE_LABEL, fields=None, output: str = "value") -> DataFrame:
     """Each record as one labelled line ``LABEL(id=..., ..., totalUserCount=...)``."""
     return df.select(*keep, render_line(label, fields or LINE_FIELDS).alias(output))
@@ -161,4 +183,5 @@ __all__ = [
     "field_count_guard",
     "parse_lines",
     "render_records",
+    "split_csv_lines",
 ]

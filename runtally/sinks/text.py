@@ -10,7 +10,7 @@ trigger.  Existing outputs are never overwritten.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,15 +74,11 @@ def split_large_parts(spark: SparkSession, path: str, max_part_bytes: int, bucke
         fs.remove_own(spark, name)
 
 
-def commit_outputs(
-    spark: SparkSession,
-    outputs: Sequence[tuple[DataFrame, str]],
-    *,
-    value: str = "value",
-    bucket: str | None = "bucket",
-    max_part_bytes: int = DEFAULT_MAX_PART_BYTES,
-) -> None:
-    """Write every (frame, path) pair, then commit all of them, or none if any write or commit fails."""
+def commit_folders(spark: SparkSession, outputs: Sequence[tuple[Callable[[str], None], str]]) -> None:
+    """Let every function write its new folder, then commit all of them, or none if any write or commit fails.
+
+    Each function gets a hidden sibling of its path to write to.
+    """
     folders = [path.rstrip("/") + "/" for _, path in outputs]
     for i, folder in enumerate(folders):
         if any(folder.startswith(other) for j, other in enumerate(folders) if i != j):
@@ -93,10 +89,10 @@ def commit_outputs(
     pending: list[tuple[str, str]] = []
     committed: list[tuple[str, str]] = []
     try:
-        for df, path in outputs:
+        for write, path in outputs:
             tmp = fs.pending_path(path)
             pending.append((tmp, path))
-            write_lines(df, tmp, value=value, bucket=bucket, max_part_bytes=max_part_bytes)
+            write(tmp)
         for tmp, path in pending:
             fs.rename(spark, tmp, path)
             committed.append((tmp, path))
@@ -108,6 +104,19 @@ def commit_outputs(
         raise
 
 
+def commit_outputs(
+    spark: SparkSession,
+    outputs: Sequence[tuple[DataFrame, str]],
+    *,
+    value: str = "value",
+    bucket: str | None = "bucket",
+    max_part_bytes: int = DEFAULT_MAX_PART_BYTES,
+) -> None:
+    """Write the lines of every (frame, path) pair with :func:`write_lines` and commit them together."""
+    options = {"value": value, "bucket": bucket, "max_part_bytes": max_part_bytes}
+    commit_folders(spark, [(lambda tmp, df=df: write_lines(df, tmp, **options), path) for df, path in outputs])
+
+
 def publish(spark: SparkSession, written: str, path: str) -> None:
     """Move the files and folders below ``written`` to the same places below ``path``.
 

@@ -11,7 +11,7 @@ from runtally import fs
 from runtally.functions.lines import bucket_of
 from runtally.operators.records import InvalidLineError
 from runtally.plans import jobs
-from runtally.sinks.text import read_written_lines
+from runtally.sinks.text import read_written_lines, write_lines
 from tests.helpers import CLEAN_LINES, land
 
 # 2021-03-01 10:15:00 UTC and 2021-03-02 23:59:00 UTC
@@ -115,6 +115,30 @@ def test_csv_job_fails_on_malformed_line(spark, scratch):
     assert not os.path.exists(out)
 
 
+def test_bad_csv_lines_are_set_apart_dropped_or_fatal(spark, scratch):
+    landing, good, bad = (os.path.join(scratch, n) for n in ("in", "good", "bad"))
+    broken = {"1,d,k,l,n,c,v": "field_count", "1,d,k,l,n,c,v,5,": "field_count", "x,d,k,l,n,c,v,5.0": "id", "1,d,k,l,n,c,v, 5": "user_count"}
+    land(landing, "f1.csv", [*CLEAN_LINES[:2], *broken, "", "  ", ",d,Yerli,l,n,c,v,", *CLEAN_LINES[2:4]], mtime=T1)
+    jobs.csv_quarantine_job(spark, landing, good, bad)
+    assert {r.value: r.reason for r in spark.read.parquet(bad).collect()} == broken
+    totals = {r.value: r.total_user_count for r in spark.read.parquet(good).collect()}
+    assert totals == {**dict(zip(CLEAN_LINES, [120, 45, 200, 3])), ",d,Yerli,l,n,c,v,": 120}
+    jobs.csv_quarantine_job(spark, landing, good + "2", bad + "2", on_bad="drop")
+    assert spark.read.parquet(good + "2").count() == 5 and not os.path.exists(bad + "2")
+    with pytest.raises(InvalidLineError, match="1,d,k"):
+        jobs.csv_quarantine_job(spark, landing, good + "3", bad + "3", on_bad="fail")
+    assert not os.path.exists(good + "3") and not os.path.exists(bad + "3")
+
+
+def test_text_parts_roll_by_size(spark, scratch):
+    lines = spark.range(5000).selectExpr("repeat(id, 3) value")
+    write_lines(lines.coalesce(1), os.path.join(scratch, "out"), bucket=None, max_part_bytes=8000)
+    sizes = [os.path.getsize(os.path.join(scratch, "out", n)) for n in os.listdir(os.path.join(scratch, "out")) if n.startswith("part")]
+    assert max(sizes) <= 8000 + 13 and len(sizes) == -(-sum(sizes) // 8000)
+    got = read_written_lines(spark, os.path.join(scratch, "out"), bucket=False)
+    assert sorted(r.value for r in got.collect()) == sorted(r.value for r in lines.collect())
+
+
 def test_existing_output_is_not_overwritten(spark, scratch):
     landing = os.path.join(scratch, "in")
     two_files(landing)
