@@ -13,20 +13,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runtally.llm.checkpoints import cut, sent_if_small
 from runtally.llm.shingles import in_slices, mix, text_bytes
 
-#: Bytes of text in one suffix array, on average, and occurrences of a hash; beyond either
-#: its passages are dealt out one by one, so that equal ones fall together before they are sorted.
-ARRAY_BYTES, MOST_TOGETHER = 1 << 20, 5_000
+#: Bytes of text in one suffix array, on average.  The slices of a hash that come to more are not sorted together, but
+#: compared by digests, in groups of at most so many slices and digests.
+ARRAY_BYTES, SLICES_TOGETHER, DIGESTS_TOGETHER = 1 << 20, 20_000, 200_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
+#: Per slice: its hash, digest, first occurrence, number of occurrences and of passages, and the ranges of repeated ones.
+_SORTED = {
+    "key": pa.int64(), "same": pa.binary(), "head": pa.int64(), "place": pa.int64(), "times": pa.int64(), "size": pa.int64(),
+    "earlier": pa.list_(pa.int64()), "any": pa.list_(pa.int64()),
+}
+_SORTED_SCHEMA = "key long, same binary, head long, place long, times long, size long, earlier array<long>, any array<long>"
+
+
 def string_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A hash of the `width` bytes from every position on."""
     if len(data) < width:
@@ -106,11 +114,63 @@ def _ranges(owner: np.ndarray, flags: np.ndarray, slices: int) -> list[list[int]
     return found
 
 
-def shared_hashes(runs: DataFrame, length: int) -> DataFrame:
-    """The hashes that occur more than once: `key`, and whether their passages are too many, or too long in all, to be sorted together."""
-    covered = F.sum(F.col("last").cast("long") - F.col("first") + length)
-    shared = runs.groupBy("key").agg(F.sum("weight").alias("times"), covered.alias("covered")).where("times > 1")
-    return shared.select("key", ((F.col("times") > MOST_TOGETHER) | (F.col("covered") > ARRAY_BYTES)).alias("alone"))
+def _digests(data: bytes, length: int) -> Iterator[bytes]:
+    """A 128-bit digest of every passage of `length` bytes."""
+    return (hashlib.blake2b(data[i : i + length], digest_size=16).digest() for i in range(len(data) - length + 1))
+
+
+def compare_by_digests(slices: DataFrame, length: int) -> DataFrame:
+    """Like the suffix sort, for hashes that too many different slices share: ranges of passages that occur `earlier`, or at `any` other place.
+
+    Only digests that occur twice travel to the slices of their hash.  Slices and digests of one
+    hash are dealt into a grid of groups, each of a bounded size, so a slice may come out several times,
+    each time with other ranges.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, column=5):
+            seen: dict[tuple, list] = {}
+            for key, doc, start, data in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3, 5))):
+                for at, digest in enumerate(_digests(data, length), start):
+                    found = seen.setdefault((key, digest), [0, doc, at])
+                    found[0] += 1
+                    found[1:] = min(found[1:], [doc, at])
+            rows = [(*passage, *found) for passage, found in seen.items()]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["key", "digest", "n", "id", "at"])
+
+    slices = slices.select("key", "same", "id", "start", "times", "bytes")
+    counted = slices.mapInArrow(count, "key long, digest binary, n long, id long, at long")
+    twice = cut(counted.groupBy("key", "digest").agg(F.sum("n").alias("n"), F.min(F.struct("id", "at")).alias("first")).where("n > 1"))
+    grid = slices.groupBy("key").agg((F.floor(F.count("*") / SLICES_TOGETHER) + 1).alias("rows")).join(
+        twice.groupBy("key").agg((F.floor(F.count("*") / DIGESTS_TOGETHER) + 1).alias("columns")), "key")
+    grid = sent_if_small(cut(grid))
+
+    def dealt(into: str, by: str) -> Column:
+        return F.pmod(F.xxhash64(by), F.col(into))
+
+    def everywhere(into: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(into) - 1))
+
+    left = slices.join(grid, "key").withColumn("row", dealt("rows", "same")).withColumn("column", everywhere("columns"))
+    right = twice.join(grid, "key").withColumn("column", dealt("columns", "digest")).withColumn("row", everywhere("rows"))
+
+    def look_up(group: pa.Table, known: pa.Table) -> pa.Table:
+        firsts = {d: (f["id"], f["at"]) for d, f in zip(known["digest"].to_pylist(), known["first"].to_pylist())}
+        rows = []
+        for key, same, doc, start, times, data in zip(*(group[c].to_pylist() for c in ("key", "same", "id", "start", "times", "bytes"))):
+            size = len(data) - length + 1
+            earlier, found = np.zeros(size, bool), np.zeros(size, bool)
+            for at, digest in enumerate(_digests(data, length)):
+                first = firsts.get(digest)
+                if first:
+                    found[at], earlier[at] = True, first < (doc, start + at)
+            rows.append((key, same, doc, start, times, size, *(_ranges(np.zeros(size, np.int64), flags, 1)[0] for flags in (earlier, found))))
+        columns = zip(*rows) if rows else [[]] * len(_SORTED)
+        return pa.table([pa.array(c, t) for c, t in zip(columns, _SORTED.values())], list(_SORTED))
+
+    grouped = left.groupBy("key", "row", "column").cogroup(right.groupBy("key", "row", "column"))
+    return grouped.applyInArrow(look_up, _SORTED_SCHEMA)
 
 
 def repeated_passages(docs: DataFrame, length: int = 200, keep_first: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -136,7 +196,8 @@ def repeated_passages(docs: DataFrame, length: int = 200, keep_first: bool = Tru
             yield pa.RecordBatch.from_arrays(columns, ["id", "first", "last", "key", "weight"])
 
     found = single.mapInArrow(runs, "id long, first int, last int, key long, weight int")
-    hits = found.join(shared_hashes(found, length), "key").groupBy("id").agg(F.collect_list(F.struct("first", "last", "key", "alone")).alias("runs"))
+    shared = found.groupBy("key").agg(F.sum("weight").alias("times")).where("times > 1").select("key")
+    hits = found.join(shared, "key").groupBy("id").agg(F.collect_list(F.struct("first", "last", "key")).alias("runs"))
     hits = cut(hits)
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,11 +205,8 @@ def repeated_passages(docs: DataFrame, length: int = 200, keep_first: bool = Tru
             for doc, text, own in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 data = text.encode()
                 for run in own:
-                    steps = range(run["first"], run["last"] + 1) if run["alone"] else [run["first"]]
-                    for start in steps:
-                        end = (start if run["alone"] else run["last"]) + length
-                        digest = hashlib.blake2b(data[start:end], digest_size=16).digest()
-                        yield doc, start, int.from_bytes(digest[:8], "little", signed=True) if run["alone"] else run["key"], digest, data[start:end]
+                    part = data[run["first"] : run["last"] + length]
+                    yield doc, run["first"], run["key"], hashlib.blake2b(part, digest_size=16).digest(), part
 
         for batch in in_slices(batches, size=1 << 20):
             part: list[tuple] = []
@@ -169,6 +227,10 @@ def repeated_passages(docs: DataFrame, length: int = 200, keep_first: bool = Tru
     distinct = members.groupBy("key", "same").agg(F.min(F.struct("id", "start")).alias("place"), F.count("*").alias("times"), F.first("bytes", ignorenulls=True).alias("bytes"))
     distinct = distinct.select("key", "same", "place.*", "times", "bytes")
     distinct = cut(distinct)
+    wide = distinct.groupBy("key").agg(F.sum(F.octet_length("bytes")).alias("n")).where(F.col("n") > ARRAY_BYTES).select("key")
+    wide = sent_if_small(cut(wide))
+    compared = compare_by_digests(distinct.join(wide, "key", "left_semi"), length)
+    distinct = distinct.join(wide, "key", "left_anti")
     buckets = int((distinct.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // ARRAY_BYTES) + 1
 
     def sort_suffixes(group: pa.Table) -> pa.Table:
@@ -176,11 +238,11 @@ def repeated_passages(docs: DataFrame, length: int = 200, keep_first: bool = Tru
         owner, earlier, later = previous_factors(group["bytes"].to_pylist(), np.arange(group.num_rows), length)
         ranges = [pa.array(_ranges(owner, flags, group.num_rows), pa.list_(pa.int64())) for flags in (earlier, earlier | later)]
         sizes = pa.array(np.bincount(owner, minlength=group.num_rows))
-        return pa.table([group["key"], group["same"], group["id"], group["start"], group["times"], sizes, *ranges], ["key", "same", "head", "place", "times", "size", "earlier", "any"])
+        return pa.table([group["key"], group["same"], group["id"], group["start"], group["times"], sizes, *ranges], list(_SORTED))
 
     sorted_out = distinct.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets))).groupBy("bucket").applyInArrow(
-        sort_suffixes, "key long, same binary, head long, place long, times long, size long, earlier array<long>, any array<long>"
-    )
+        sort_suffixes, _SORTED_SCHEMA
+    ).union(compared)
     sorted_out = cut(sorted_out.where((F.size("any") > 0) | (F.col("times") > 1)))
     whole = F.array(F.lit(0).cast("long"), F.col("size"))
     if keep_first:

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
@@ -48,7 +49,7 @@ def in_slices(batches: Iterator[pa.RecordBatch], column: int = 1, size: int = 1
     several times faster.  A text is never cut: a longer one makes a slice of its own.
     """
     for batch in batches:
-        lengths = np.diff(text_bytes(batch.column(column))[1])
+        lengths = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0))
         run = np.cumsum(lengths) // size
         cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts[:-1], cuts[1:]):
