@@ -20,11 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runtally.llm.shingles import in_slices
+from runtally.llm.shingles import give_back_memory, in_slices
 
 WHITE = "\t\n\x0b\x0c\r "
-#: Distinct fragments remembered by one task before it starts afresh.
-REMEMBERED = 100_000
+#: Distinct fragments, and their characters in all, that one task remembers before it starts afresh.
+REMEMBERED, REMEMBERED_CHARACTERS = 100_000, 4_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -69,7 +69,7 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer, known = Tokenizer.from_str(shared.value), {}
+        tokenizer, known, size = Tokenizer.from_str(shared.value), {}, 0
         for batch in in_slices(batches):
             ids, ends = [], [0]
             for text in batch.column(1):
@@ -79,8 +79,10 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
                     known[fragment] = np.array(code.ids, np.int32).tobytes()
                 ids.append(b"".join(map(known.__getitem__, fragments)))
                 ends.append(ends[-1] + len(ids[-1]) // 4)
-                if len(known) > REMEMBERED:
+                size += sum(map(len, new))
+                if len(known) > REMEMBERED or size > REMEMBERED_CHARACTERS:
                     known.clear()
+                    size = 0
             values = pa.array(np.frombuffer(b"".join(ids), np.int32))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], ["id", "token_ids"])
 
@@ -112,6 +114,7 @@ def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
             except pa.ArrowInvalid:
                 texts = pa.array([b.as_py().decode("utf-8", "replace") for b in whole], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*names, "decoded"])
+        give_back_memory()
 
     return encoded.mapInArrow(run, encoded.select("*", F.lit("").alias("decoded")).schema)
 

@@ -69,26 +69,25 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power:
     All columns of `docs` are kept, whatever their names, and nothing is added.  Rows that
     share an id share their number of copies; rows with a null id count as one id.
     """
-    rates = repetition_rates(docs, weights, power, source_col, text_col).select(
-        F.col("source_key").alias("__source"), poisson_steps(F.col("rate")).alias("__steps")
-    )
+    rates = repetition_rates(docs, weights, power, source_col, text_col).select("source_key", poisson_steps(F.col("rate")).alias("steps"))
     rates = cut(rates)
-    if (rates.agg(F.sum(F.size("__steps"))).first()[0] or 0) <= SENT_STEPS:
+    if (rates.agg(F.sum(F.size("steps"))).first()[0] or 0) <= SENT_STEPS:
         rates = F.broadcast(rates)
-    key = F.xxhash64(F.lit(seed), F.coalesce(F.col(id_col).cast("string"), F.lit("")))
-    uniform = (F.shiftrightunsigned(key, 11) + F.lit(0.5)) / F.lit(float(2**53))
-    copies = F.size(F.filter("__steps", lambda step: step <= F.col("__uniform")))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")  # so that no name clashes with those used here
+    key = F.coalesce(F.col(f"`{id_col}`").cast("string"), F.lit(""))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) + F.lit(0.5)) / F.lit(float(2**53))
     repeated = (
-        docs.withColumns({"__source": F.coalesce(source_col, F.lit("")), "__uniform": uniform})
-        .join(rates, "__source")
-        .withColumn("__copies", copies)
-        .where("__copies > 0")
-        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+        docs.select(row, F.coalesce(source_col, F.lit("")).alias("source_key"), key.alias("key"))
+        .join(rates, "source_key")
+        .withColumn("uniform", uniform)
+        .withColumn("copies", F.size(F.filter("steps", lambda step: step <= F.col("uniform"))))
+        .where("copies > 0")
+        .select("row", "key", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
     )
-    place = F.xxhash64(F.lit(seed + 1), F.coalesce(F.col(id_col).cast("string"), F.lit("")), "__copy")
     # The random place deals the rows evenly over all partitions and orders them within each.
-    shuffled = repeated.withColumn("__place", place).repartition("__place").sortWithinPartitions("__place", "__copy")
-    return shuffled.select(*[F.col(f"`{c}`") for c in docs.columns])
+    placed = repeated.select("row", "copy", F.xxhash64(F.lit(seed + 1), "key", "copy").alias("place"))
+    shuffled = placed.repartition("place").sortWithinPartitions("place", "copy")
+    return shuffled.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def mixed_corpus(spark: SparkSession, tables: str) -> DataFrame:

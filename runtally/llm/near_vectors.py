@@ -16,6 +16,8 @@ from runtally.llm.vectors import is_usable, matrix
 #: Vectors on which the cell centres are fitted, and the most cells; larger cells are worked on in blocks.
 FITTED_ROWS, MOST_CELLS = 20_000, 16_384
 BLOCK_ROWS = 2_048
+#: Cosines of vectors with cell centres that are held at once.
+MATRIX_ENTRIES = 1 << 22
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -24,12 +26,18 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _slices(rows: int, columns: int) -> Iterator[slice]:
+    """Runs of rows whose matrix with so many columns stays within `MATRIX_ENTRIES`."""
+    step = max(1, MATRIX_ENTRIES // max(1, columns))
+    return (slice(a, a + step) for a in range(0, rows, step))
+
+
 def spherical_kmeans(vectors: np.ndarray, k: int, passes: int = 8, seed: int = 7) -> np.ndarray:
     """At most k unit centres of unit vectors, by Lloyd's passes under the cosine."""
     random = np.random.default_rng(seed)
     centres = vectors[random.permutation(len(vectors))[:k]]
     for _ in range(passes):
-        nearest = np.argmax(vectors @ centres.T, axis=1)
+        nearest = np.concatenate([np.argmax(vectors[part] @ centres.T, axis=1) for part in _slices(len(vectors), len(centres))])
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, vectors)
         length = np.linalg.norm(sums, axis=1, keepdims=True)
@@ -78,8 +86,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, probes:
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for batch in (whole[part] for part in _slices(whole.num_rows, len(shared.value))):
                 near = unit(matrix(batch.column(1), shared.value.shape[1])) @ shared.value.T
                 take = min(probes, near.shape[1])
                 cells = np.argpartition(-near, take - 1, axis=1)[:, :take]
@@ -88,7 +96,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, probes:
                 lists = pa.ListArray.from_arrays(ends, pa.array(cells.ravel().astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["id", "v", "copies", "cells"])
 
-    placed = equal.select("id", "v", "copies").mapInArrow(assign, "id long, v array<float>, copies long, cells array<int>")
+    kind = rows.schema["v"].dataType.simpleString()
+    placed = equal.select("id", "v", "copies").mapInArrow(assign, f"id long, v {kind}, copies long, cells array<int>")
     placed = cut(placed)
     # Cells with many vectors are split into parts; every two parts meet in a group of their own.
     sizes = placed.select(F.explode("cells").alias("cell")).groupBy("cell").count()

@@ -7,6 +7,7 @@ at once, so a very long text costs no more per byte than a short one.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,6 +56,16 @@ def in_slices(batches: Iterator[pa.RecordBatch], column: int = 1, size: int = 1
         for start, end in zip(cuts[:-1], cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+        del batch
+        give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Return unused memory to the system, since Python workers live on and serve later steps of a job."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries keep it back
+    if trim:
+        trim(0)
 
 
 def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from runtally.llm.vectors import is_usable, matrix
 
-#: Vectors in a block, and queries that meet it at once, on average.
-BLOCK_ROWS, QUERY_ROWS = 16_384, 4_096
+#: Vectors in a block, and queries that travel to it together, on average.
+BLOCK_ROWS, QUERY_ROWS = 16_384, 32_768
+#: Queries whose bounds are held at once.
+SCANNED_TOGETHER = 128
 CELLS = 64
 
 
@@ -27,8 +29,15 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
     low = vectors.min(axis=0)
     step = np.maximum((vectors.max(axis=0) - low) / CELLS, 1e-300)
     cells = np.minimum((vectors - low) / step, CELLS - 1).astype(np.uint8)
-    floor, plus, minus = low + cells * step, np.maximum(queries, 0), np.minimum(queries, 0)
-    least = plus @ floor.T + minus @ (floor + step).T
+    floor = low + cells * step
+    for a in range(0, len(queries), SCANNED_TOGETHER):
+        part = slice(a, a + SCANNED_TOGETHER)
+        yield from _best_of_cells(queries[part], query_ids[part], floor, step, vectors, ids, k)
+
+
+def _best_of_cells(queries: np.ndarray, query_ids: np.ndarray, floor: np.ndarray, step: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
+    """As :func:`best_in_block`, for a few queries and the lower corners and widths of all vectors' cells."""
+    least = np.maximum(queries, 0) @ floor.T + np.minimum(queries, 0) @ (floor + step).T
     most = least + np.abs(queries) @ step[:, None]
     slack = 1e-9 * (np.abs(most).max(initial=0) + 1)  # rounding of the bounds
     for q, own in enumerate(query_ids):

@@ -85,12 +85,12 @@ def test_top_k_equals_a_full_scan(spark):
 
 def test_mixture_reaches_its_target_weights_and_repeats_itself(spark):
     rows = [(i, "word " * 10, "big" if i % 10 else "small", 1) for i in range(20_000)] + [(-1, None, None, 1)]
-    df = spark.createDataFrame(rows, "doc_id long, text string, source string, __copies int")
-    df = df.withColumnRenamed("__copies", "rate")  # a column named like one of the operator's own
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int")
+    df = df.selectExpr("*", "copies steps", "copies uniform", "copies row", "copies place", "copies key", "copies source_key")  # the operator's own names
     mixed = mix_sources(df, {"big": 1.0, "small": 1.0})
     counts = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert counts["big"] == pytest.approx(10_000, rel=0.05) and counts["small"] == pytest.approx(10_000, rel=0.05)
-    assert mixed.columns == df.columns and sorted(mixed.collect()) == sorted(mix_sources(df, {"big": 1.0, "small": 1.0}).collect())
+    assert mixed.columns == df.columns and sorted(mixed.collect(), key=str) == sorted(mix_sources(df, {"big": 1.0, "small": 1.0}).collect(), key=str)
     assert repetition_rates(df, {"big": 1.0}).where("rate > 0").count() == 1
 
 
