@@ -44,14 +44,13 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages of 200 bytes or more that an earlier document, or place, already holds."""
-    cleaned = cut(remove_passages(docs, whole_characters=True).where("n_removed > 0").select(
-        F.col("id").alias("__id"), F.col("kept").cast("string").alias("__kept")
-    ))
-    ids = sent_if_small(cleaned.select(F.col("__id").alias("__touched")))
-    touched = docs.join(ids, docs["doc_id"] == ids["__touched"], "left_semi").join(cleaned, F.col("doc_id") == F.col("__id"))
-    changed = {"text": F.col("__kept"), "n_chars": F.length("__kept").cast(docs.schema["n_chars"].dataType)}
-    touched = touched.select(*[changed.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
-    return docs.join(ids, docs["doc_id"] == ids["__touched"], "left_anti").union(touched)
+    cleaned = cut(remove_passages(docs, whole_characters=True).where("n_removed > 0").select("id", F.col("kept").cast("string").alias("kept")))
+    ids = sent_if_small(cleaned.select(F.col("id").alias("touched")))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")  # so that no name clashes with those used here
+    touched = docs.join(ids, docs["doc_id"] == ids["touched"], "left_semi").select(F.col("doc_id").alias("id"), row).join(cleaned, "id")
+    changed = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
+    touched = touched.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
+    return docs.join(ids, docs["doc_id"] == ids["touched"], "left_anti").union(touched)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
