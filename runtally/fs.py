@@ -24,6 +24,22 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath)) if fs.exists(jpath) else []
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder`` together."""
+    fs, jpath = _fs(spark, folder)
+    return fs.getContentSummary(jpath).getLength()
+
+
+def move_into(spark: SparkSession, source: str, target: str, moved: list[str]) -> None:
+    """Move the files or folders ``moved`` from folder ``source`` to folder ``target``, where none of them exists yet."""
+    fs, jsource = _fs(spark, source)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    jtarget = path(target)
+    for name in moved:
+        if not fs.rename(path(jsource, name), path(jtarget, name)):
+            raise OSError(f"could not move {source}/{name} to {target}")
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, jsrc = _fs(spark, src)
     jdst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)

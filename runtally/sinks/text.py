@@ -57,6 +57,8 @@ def split_large_parts(spark: SparkSession, path: str, max_part_bytes: int, bucke
     large file in stretches of that size and writes every stretch as a part of its own, so
     a part exceeds the size by one line at most.
     """
+    if fs.total_bytes(spark, path) <= max_part_bytes:
+        return
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     large = [row.path for row in files.where(F.col("length") > max_part_bytes).select("path").toLocalIterator()]
     if not large:
@@ -120,17 +122,19 @@ def commit_outputs(
 def publish(spark: SparkSession, written: str, path: str) -> None:
     """Move the files and folders below ``written`` to the same places below ``path``.
 
-    A folder that ``path`` does not have yet moves as a whole.  Where an earlier call was
+    Whatever ``path`` does not have yet moves as a whole.  Where an earlier call was
     stopped, the next one moves what is left.
     """
-    for name in fs.names(spark, written):
-        if name.startswith(("_", ".")):
-            continue
-        source, target = f"{written}/{name}", f"{path}/{name}"
-        if not fs.exists(spark, target):
-            fs.rename(spark, source, target)
-        else:
-            publish(spark, source, target)
+    if not fs.exists(spark, path):
+        if fs.exists(spark, written):
+            fs.rename(spark, written, path)
+        return
+    found = [name for name in fs.names(spark, written) if not name.startswith(("_", "."))]
+    there = set(fs.names(spark, path)) if found else set()
+    fs.move_into(spark, written, path, [name for name in found if name not in there])
+    for name in found:
+        if name in there:
+            publish(spark, f"{written}/{name}", f"{path}/{name}")
 
 
 def read_written_lines(spark: SparkSession, path: str, *, bucket: bool = True) -> DataFrame:
