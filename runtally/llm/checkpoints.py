@@ -33,10 +33,15 @@ def cut(df: DataFrame) -> DataFrame:
     """
     shared_folder(df.sparkSession)
     done = df.checkpoint()
-    df.sparkSession.sparkContext._jvm.System.gc()
+    free_shuffles(df.sparkSession)
     return done
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark find the shuffle files of plans that nothing refers to any more, and delete them."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def sent_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
     """A computed table of a few narrow columns, marked for broadcast if it has at most `rows` rows.
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runtally.llm.checkpoints import cut, sent_if_small
+from runtally.llm.checkpoints import cut, free_shuffles, sent_if_small
 from runtally.llm.shingles import in_slices, text_bytes, word_bounds, word_hashes
 
 #: How many frequent words have a symbol of their own, and how many frequent pairs are sent to all tasks.
@@ -160,7 +160,7 @@ def perplexity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     """Every text's perplexity per word: `id`, `lang`, `perplexity`; null for texts without words.
 
     `prior` words of average fluency are added to each text, since short ones vary by chance.  Rows that repeat
-    id, language and text come out once.
+    id and text come out once.
     """
     rest = model.rest
     shared = docs.sparkSession.sparkContext.broadcast(model[:-1])
@@ -168,8 +168,8 @@ def perplexity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, single, left_over, frequent, gains = shared.value
-        for batch in in_slices(batches, 3):
-            symbols, first = word_symbols(batch.column(3), vocabulary)
+        for batch in in_slices(batches, 4):
+            symbols, first = word_symbols(batch.column(4), vocabulary)
             keys, paired = pairs(symbols, first)
             logs = single[symbols]
             at = np.flatnonzero(paired)
@@ -184,22 +184,27 @@ def perplexity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
             rows = np.arange(batch.num_rows)
             # One row for each text, whose pair matches nothing, and one for each pair to look up.
             owner = np.concatenate([rows, np.repeat(rows, n)[at]])
-            lone = len(owner) - len(rows)
-            none = pa.nulls(lone, pa.float64())
+            lookups = len(owner) - len(rows)
+            none = pa.nulls(lookups, pa.float64())
             yield pa.RecordBatch.from_arrays(
                 [
-                    *[batch.column(k).take(pa.array(owner)) for k in range(3)],
-                    pa.array(np.concatenate([-1 - np.asarray(batch.column(2)) % (1 << 40), keys[at]])),
+                    *[pa.concat_arrays([batch.column(k), pa.nulls(lookups, batch.column(k).type)]) for k in (0, 1)],
+                    *[batch.column(k).take(pa.array(owner)) for k in (2, 3)],
+                    pa.array(np.concatenate([-1 - np.asarray(batch.column(3)).astype(np.int64) % (1 << 32), keys[at]])),
                     pa.concat_arrays([pa.array(sums[first[1:]] - sums[first[:-1]]), none]),
                     pa.concat_arrays([pa.array(n.astype(np.float64)), none]),
                 ],
-                ["id", "lang", "digest", "pair", "log", "n"],
+                ["id", "lang", "row", "tag", "pair", "log", "n"],
             )
 
-    columns = [F.col(id_col).cast("long").alias("id"), F.coalesce("lang", F.lit("")).alias("lang"), F.xxhash64(text_col).alias("digest"), F.col(text_col)]
-    parts = docs.select(*columns).mapInArrow(score, "id long, lang string, digest long, pair long, log double, n double")
+    # A row is known by its id and 32 bits of its text's hash, or without an id by 64 bits: these travel with every pair.
+    number, digest = F.col(id_col).cast("long"), F.xxhash64(text_col)
+    tag = F.shiftright(digest, 32).cast("int")
+    columns = [number.alias("id"), F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce(number, digest).alias("row"), tag.alias("tag"), F.col(text_col)]
+    parts = docs.select(*columns).mapInArrow(score, "id long, lang string, row long, tag int, pair long, log double, n double")
+    found = parts.join(rest, "pair", "left").where("n is not null or gain is not null")
     total = F.sum(F.coalesce("log", F.lit(0.0)) + F.coalesce("gain", F.lit(0.0)))
-    sums = parts.join(rest, "pair", "left").groupBy("id", "lang", "digest").agg(total.alias("log"), F.sum("n").alias("n"))
+    sums = found.groupBy("row", "tag").agg(F.max("id").alias("id"), F.max("lang").alias("lang"), total.alias("log"), F.sum("n").alias("n"))
     return sums.select("id", "lang", F.when(F.col("n") > 0, F.exp((usual - F.col("log")) / (F.col("n") + prior))).alias("perplexity"))
 
 
@@ -210,11 +215,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame, high: float = 0.995, enoug
     them.  A language's threshold is the `high` quantile of the perplexities of the others, with a margin that shrinks
     as their number grows.  A language with fewer than `enough` of them takes the threshold of all languages together.
     Documents without a perplexity or threshold (null or empty texts, no trusted text at all) are kept.  A null language
-    counts as one of its own.  Rows that repeat id, language and text come out once; an empty table gives no rows.
+    counts as one of its own.  Rows that repeat id and text come out once; an empty table gives no rows.
     """
     trusted = cut(labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct())
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = train(docs.join(sent_if_small(trusted.where(~held_out)), "doc_id", "left_semi"))
+    free_shuffles(docs.sparkSession)
     scored = cut(perplexity(docs, model))
     sample = scored.join(sent_if_small(trusted.where(held_out).withColumnRenamed("doc_id", "id")), "id", "left_semi")
     spread = F.percentile_approx("perplexity", [0.5, high], 10_000)
