@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +32,20 @@ def cut(df: DataFrame) -> DataFrame:
     That may take longer than a whole job, so each checkpoint asks for it: the files
     of the steps before it then go.
     """
-    shared_folder(df.sparkSession)
+    spark = df.sparkSession
+    shared_folder(spark)
     done = df.checkpoint()
-    free_shuffles(df.sparkSession)
+    del df  # so that its own shuffles can go as well, unless the caller still holds it
+    free_shuffles(spark)
     return done
 
 
 def free_shuffles(spark: SparkSession) -> None:
-    """Let Spark find the shuffle files of plans that nothing refers to any more, and delete them."""
+    """Let Spark find the shuffle files of plans that nothing refers to any more, and delete them.
+
+    Python's handles of Java objects refer to themselves, so only Python's own collector lets go of them.
+    """
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
 
 
