@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding of whole texts, fragment by fragment.
 
 A byte pair that occurs inside no vocabulary token can never be merged across, so a text
-may be cut there for certain.  The cuts taken are those between a visible character and
-white space, where the tokenizer's own word splitting breaks as well.  The fragments
-between them are encoded on their own and their ids put end to end; since corpora repeat
-their words, each distinct fragment is encoded once and then looked up.
+may be cut there for certain.  Cuts are taken before white space, where the tokenizer's own
+word splitting breaks as well, and before visible characters beyond ASCII, so that texts
+written without spaces are cut too.  The fragments between cuts are encoded on their own and
+their ids put end to end; since corpora repeat their words, each distinct fragment is encoded
+once and then looked up.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from runtally.llm.shingles import give_back_memory, in_slices
 
 WHITE = "\t\n\x0b\x0c\r "
+#: Code points that some version of Unicode takes for white space.
+BLANK = np.array([0x180E, *(c for c in range(0x3001) if chr(c).isspace())])
 #: Distinct fragments, and their characters in all, that one task remembers before it starts afresh.
 REMEMBERED, REMEMBERED_CHARACTERS = 100_000, 4_000_000
 
@@ -55,6 +58,34 @@ def cutting_pattern(tokens: list[bytes]) -> re.Pattern:
     return re.compile(rf"\s*\S+(?:(?<=[{re.escape(held)}])\s+\S+)*|\s+" if held else r"\s*\S+|\s+")
 
 
+def joined_pairs(tokens: list[bytes]) -> np.ndarray:
+    """For every two byte values whether some token holds them side by side."""
+    joined = np.zeros((256, 256), bool)
+    data = np.frombuffer(b"".join(tokens), np.uint8)
+    inside = np.ones(len(data), bool)
+    starts = np.cumsum([0, *map(len, tokens)])
+    inside[starts[starts < len(data)]] = False
+    at = np.flatnonzero(inside)
+    joined[data[at - 1], data[at]] = True
+    return joined
+
+
+def forced_pieces(fragment: str, joined: np.ndarray) -> list[str]:
+    """`fragment` cut between visible characters, the second beyond ASCII, whose neighbouring bytes no token joins.
+
+    Word splitting tells such characters only by kind, so a run of one kind may end at any of them.
+    """
+    if fragment.isascii():
+        return [fragment]
+    code = np.frombuffer(fragment.encode("utf-32-le"), np.uint32)
+    last = np.where(code < 0x80, code, 0x80 | code & 0x3F)
+    first = np.select([code < 0x80, code < 0x800, code < 0x10000], [code, 0xC0 | code >> 6, 0xE0 | code >> 12], 0xF0 | code >> 18)
+    visible = ~np.isin(code, BLANK)
+    cuts = np.flatnonzero(visible[:-1] & visible[1:] & (code[1:] >= 0x80) & ~joined[last[:-1], first[1:]]) + 1
+    ends = [0, *cuts.tolist(), len(fragment)]
+    return [fragment[a:b] for a, b in zip(ends, ends[1:])]
+
+
 def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every text's token ids: `id_col` and `token_ids`, one row per row of `docs`.
 
@@ -63,7 +94,10 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
     """
     spec = json.loads(tokenizer_json) | {"truncation": None, "padding": None}
     shared = docs.sparkSession.sparkContext.broadcast(json.dumps(spec))
-    pattern = cutting_pattern(vocabulary_bytes(tokenizer_json))
+    tokens = vocabulary_bytes(tokenizer_json)
+    pattern, joined = cutting_pattern(tokens), joined_pairs(tokens)
+    if spec.get("normalizer") or spec["pre_tokenizer"]["type"] != "ByteLevel":
+        joined[:] = True  # these may change or count neighbouring characters, so that only white space is a certain cut
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -74,12 +108,16 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
             ids, ends = [], [0]
             for text in batch.column(1):
                 fragments = pattern.findall(text.as_py() or "")
-                new = list({f for f in fragments if f not in known})
-                for fragment, code in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                    known[fragment] = np.array(code.ids, np.int32).tobytes()
+                new = {f: forced_pieces(f, joined) for f in fragments if f not in known}
+                pieces = list({p for parts in new.values() for p in parts if p not in known})
+                for piece, code in zip(pieces, tokenizer.encode_batch(pieces, add_special_tokens=False)):
+                    known[piece] = np.array(code.ids, np.int32).tobytes()
+                for fragment, parts in new.items():
+                    if len(parts) > 1:
+                        known[fragment] = b"".join(map(known.__getitem__, parts))
                 ids.append(b"".join(map(known.__getitem__, fragments)))
                 ends.append(ends[-1] + len(ids[-1]) // 4)
-                size += sum(map(len, new))
+                size += sum(map(len, new)) + sum(map(len, pieces))
                 if len(known) > REMEMBERED or size > REMEMBERED_CHARACTERS:
                     known.clear()
                     size = 0

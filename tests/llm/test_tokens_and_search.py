@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,6 +26,21 @@ def test_bpe_equals_the_tokenizers_library(spark):
         assert (row.token_ids, row.decoded) == (ids, tokenizer.decode(ids, skip_special_tokens=False))
 
 
+def test_texts_without_spaces_are_cut_where_no_token_joins_two_bytes(spark):
+    spec = bpe.read_tokenizer()
+    tokenizer, tokens = Tokenizer.from_str(spec), bpe.vocabulary_bytes(spec)
+    joined = bpe.joined_pairs(tokens)
+    assert set(zip(*map(list, np.nonzero(joined)))) == {pair for t in tokens for pair in zip(t, t[1:])}
+    letters = "中文字符日本語のテキスト한국어ไทยภาษาéßжю١٢٣🙂«»\u3000\xa0\u180e\u0301 .'sa1"
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(letters, k=rng.randint(1, 60))) for _ in range(2000)]
+    pieces = bpe.forced_pieces("中文字符日本語のテキスト한국어" * 20, joined)
+    assert len(pieces) > 20 and "".join(pieces) == "中文字符日本語のテキスト한국어" * 20
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in bpe.encode(df, spec).collect():
+        assert row.token_ids == tokenizer.encode(texts[row.doc_id], add_special_tokens=False).ids
+
+
 def test_unknown_ids_decode_to_nothing_and_broken_characters_to_marks(spark):
     spec = bpe.read_tokenizer()
     half = bpe.vocabulary_bytes(spec).index("é".encode()[:1])
