@@ -178,3 +178,10 @@ def test_arrival_order_totals_equal_brute_force(spark, files, seed):
     ]
     want = brute(keyed, ["k"], "v", ["o"])
     assert got == {row["id"]: want[(row["o"],)] for row in keyed}
+
+
+def test_rows_go_over_the_network_once_and_are_not_joined(clean, capsys):
+    levels = [Level(group={"b": F.floor(F.col("id") / 3)}, order=["b"])]
+    running_total(clean, "subscriber_type", "user_count", ["id"], levels=levels).explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and plan.count("REPARTITION_BY_COL") == 1
