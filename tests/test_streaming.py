@@ -299,3 +299,12 @@ def test_order_across_the_repeated_hour(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == {("2024-11-03--05", "1)"), ("2024-11-03--06", "11)")}
+
+
+def test_many_small_files_make_one_micro_batch(spark, scratch):
+    landing, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
+    for i in range(1001):
+        land(landing, f"{i:04d}.csv", CLEAN_LINES[:1], T1 + i)
+    streams.start_csv_usage_stream(spark, landing, out, ck).awaitTermination()
+    assert read_written_lines(spark, out).count() == 1001
+    assert [n for n in os.listdir(os.path.join(ck, "commits")) if n.isdigit()] == ["0"]
