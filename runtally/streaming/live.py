@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runtally.schema import KEY_COLUMN, MEASURE_COLUMN, TOTAL_COLUMN
+from runtally.session import list_in_few_tasks
 from runtally.sources.files import ARRIVAL, FILE_NAME
 from runtally.streaming.jobs import csv_stream_records
 from runtally.sinks.stored import StoredTables
@@ -37,7 +38,8 @@ def day_totals(records: DataFrame, deliveries: DataFrame | None = None) -> DataF
     )
     arrived = _wall_clock(ARRIVAL)
     if deliveries is not None:
-        files = files.join(deliveries.select(FILE_NAME, "arrived_at"), FILE_NAME, "left")
+        # Merged, since a broadcast would send all deliveries through the driver with every batch.
+        files = files.join(deliveries.select(FILE_NAME, "arrived_at").hint("merge"), FILE_NAME, "left")
         arrived = F.coalesce("arrived_at", arrived)
     return _summed(files.select(*_KEYS, TOTAL_COLUMN, "record_count", arrived.alias("last_arrived_at")))
 
@@ -77,5 +79,6 @@ def start_day_totals_stream(
         after = new if before is None else _summed(before.select(new.columns).union(new))
         store.apply(number, {DAY_TOTALS: after.repartition(partitions, *_KEYS).write.parquet})
 
-    writer = csv_stream_records(spark, landing, **source).writeStream.foreachBatch(apply)
-    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    writer = csv_stream_records(spark, landing, **source).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    list_in_few_tasks(spark)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
