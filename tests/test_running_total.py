@@ -185,3 +185,17 @@ def test_rows_go_over_the_network_once_and_are_not_joined(clean, capsys):
     running_total(clean, "subscriber_type", "user_count", ["id"], levels=levels).explain()
     plan = capsys.readouterr().out
     assert "Join" not in plan and plan.count("REPARTITION_BY_COL") == 1
+
+
+def test_neighbouring_blocks_share_a_task_in_ranges(spark):
+    rows = spark.range(4000).select((F.col("id") % 3).alias("key"), F.floor(F.col("id") / 10).alias("block"), "id", F.lit(1).alias("n"))
+    session_setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(session_setting, "false")
+    try:
+        totals = running_total(rows, "key", "n", ["id"], levels=[Level(group=["block"], order=["block"])], in_ranges=True)
+        found = totals.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(session_setting)
+    assert {r.id: r.total_user_count for r in found} == {i: i // 3 + 1 for i in range(4000)}
+    tasks = [r.task for r in sorted(found, key=lambda r: r.id)]
+    assert len(set(tasks)) > 1 and tasks == sorted(tasks)
