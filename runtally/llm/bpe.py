@@ -26,8 +26,10 @@ from runtally.llm.shingles import give_back_memory, in_slices
 WHITE = "\t\n\x0b\x0c\r "
 #: Code points that some version of Unicode takes for white space.
 BLANK = np.array([0x180E, *(c for c in range(0x3001) if chr(c).isspace())])
-#: Distinct fragments, and their characters in all, that one task remembers before it starts afresh.
-REMEMBERED, REMEMBERED_CHARACTERS = 100_000, 4_000_000
+#: Distinct fragments, and their characters in all, that one task remembers before it forgets those not met since the last time.
+REMEMBERED, REMEMBERED_CHARACTERS = 200_000, 4_000_000
+#: Fragments of at most so many characters are encoded whole: looking for further cuts in a word takes longer than encoding it.
+SHORT = 24
 
 
 def byte_letters() -> dict[str, int]:
@@ -86,6 +88,20 @@ def forced_pieces(fragment: str, joined: np.ndarray) -> list[str]:
     return [fragment[a:b] for a, b in zip(ends, ends[1:])]
 
 
+def encode_fragments(tokenizer, fragments: list[str], n_bytes: np.ndarray) -> list[bytes]:
+    """The ids of each of `fragments`, which follow one another in a text, as the bytes of 32-bit integers.
+
+    They are encoded in one go and told apart by `n_bytes`, the length of every token; one by one where that does not come out even.
+    """
+    ids = np.array(tokenizer.encode("".join(fragments), add_special_tokens=False).ids, np.int32)
+    reached, ends = np.cumsum(n_bytes[ids]), np.cumsum([len(f.encode()) for f in fragments])
+    last = np.searchsorted(reached, ends)
+    if len(ids) and reached[-1] == ends[-1] and np.array_equal(reached[last], ends):
+        data, cuts = ids.tobytes(), [0, *((last + 1) * 4).tolist()]
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+    return [np.array(code.ids, np.int32).tobytes() for code in tokenizer.encode_batch(fragments, add_special_tokens=False)]
+
+
 def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every text's token ids: `id_col` and `token_ids`, one row per row of `docs`.
 
@@ -95,7 +111,7 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
     spec = json.loads(tokenizer_json) | {"truncation": None, "padding": None}
     shared = docs.sparkSession.sparkContext.broadcast(json.dumps(spec))
     tokens = vocabulary_bytes(tokenizer_json)
-    pattern, joined = cutting_pattern(tokens), joined_pairs(tokens)
+    pattern, joined, n_bytes = cutting_pattern(tokens), joined_pairs(tokens), np.array([*map(len, tokens)])
     if spec.get("normalizer") or spec["pre_tokenizer"]["type"] != "ByteLevel":
         joined[:] = True  # these may change or count neighbouring characters, so that only white space is a certain cut
 
@@ -103,24 +119,32 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer, known, size = Tokenizer.from_str(shared.value), {}, 0
+        tokenizer, known, older, size = Tokenizer.from_str(shared.value), {}, {}, 0
         for batch in in_slices(batches):
             ids, ends = [], [0]
             for text in batch.column(1):
                 fragments = pattern.findall(text.as_py() or "")
-                new = {f: forced_pieces(f, joined) for f in fragments if f not in known}
-                pieces = list({p for parts in new.values() for p in parts if p not in known})
-                for piece, code in zip(pieces, tokenizer.encode_batch(pieces, add_special_tokens=False)):
-                    known[piece] = np.array(code.ids, np.int32).tobytes()
-                for fragment, parts in new.items():
-                    if len(parts) > 1:
-                        known[fragment] = b"".join(map(known.__getitem__, parts))
+                short, long = [], []
+                for f in dict.fromkeys(fragments):
+                    if f not in known:
+                        if f in older:
+                            known[f] = older[f]
+                        else:
+                            (short if len(f) <= SHORT or f.isascii() else long).append(f)
+                        size += len(f)
+                if short:
+                    known.update(zip(short, encode_fragments(tokenizer, short, n_bytes)))
+                if long:
+                    parts = [forced_pieces(f, joined) for f in long]
+                    pieces = list({p for of_one in parts for p in of_one if p not in known})
+                    for piece, code in zip(pieces, tokenizer.encode_batch(pieces, add_special_tokens=False)):
+                        known[piece] = np.array(code.ids, np.int32).tobytes()
+                    known.update({f: b"".join(map(known.__getitem__, of_one)) for f, of_one in zip(long, parts)})
+                    size += sum(map(len, pieces))
                 ids.append(b"".join(map(known.__getitem__, fragments)))
                 ends.append(ends[-1] + len(ids[-1]) // 4)
-                size += sum(map(len, new)) + sum(map(len, pieces))
                 if len(known) > REMEMBERED or size > REMEMBERED_CHARACTERS:
-                    known.clear()
-                    size = 0
+                    known, older, size = {}, known, 0
             values = pa.array(np.frombuffer(b"".join(ids), np.int32))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], ["id", "token_ids"])
 

@@ -41,6 +41,36 @@ def test_texts_without_spaces_are_cut_where_no_token_joins_two_bytes(spark):
         assert row.token_ids == tokenizer.encode(texts[row.doc_id], add_special_tokens=False).ids
 
 
+def test_long_runs_without_spaces_are_encoded_like_whole_texts(spark):
+    spec, rng = bpe.read_tokenizer(), random.Random(7)
+    tokenizer = Tokenizer.from_str(spec)
+    texts = ["".join(rng.choices("中文字符日本語のテキスト한국어ไทยภาษาéßжю١٢٣🙂«».'sa1", k=rng.randint(bpe.SHORT - 1, 200))) for _ in range(500)]
+    df = spark.createDataFrame(list(enumerate(f"{t} à {t}  " for t in texts)), "doc_id long, text string")
+    for row in bpe.encode(df, spec).collect():
+        assert row.token_ids == tokenizer.encode(f"{texts[row.doc_id]} à {texts[row.doc_id]}  ", add_special_tokens=False).ids
+
+
+def test_new_words_of_a_text_are_encoded_in_one_call():
+    spec = bpe.read_tokenizer()
+    tokenizer, tokens = Tokenizer.from_str(spec), bpe.vocabulary_bytes(spec)
+    n_bytes, calls = np.array([*map(len, tokens)]), []
+
+    class Counting:
+        def encode(self, *args, **options):
+            calls.append("encode")
+            return tokenizer.encode(*args, **options)
+
+        def encode_batch(self, *args, **options):
+            calls.append("encode_batch")
+            return tokenizer.encode_batch(*args, **options)
+
+    fragments = list(dict.fromkeys(bpe.cutting_pattern(tokens).findall("Über  été ñandú,\n\nдом 日本 'tis don't <|endoftext|> x1\t☃ ")))
+    expected = [np.array(tokenizer.encode(f, add_special_tokens=False).ids, np.int32).tobytes() for f in fragments]
+    assert bpe.encode_fragments(Counting(), fragments, n_bytes) == expected and calls == ["encode"]
+    # Where the lengths do not come out even, each word is encoded on its own.
+    assert bpe.encode_fragments(Counting(), fragments, n_bytes * 2 + 1) == expected and calls[1:] == ["encode", "encode_batch"]
+
+
 def test_unknown_ids_decode_to_nothing_and_broken_characters_to_marks(spark):
     spec = bpe.read_tokenizer()
     half = bpe.vocabulary_bytes(spec).index("é".encode()[:1])
