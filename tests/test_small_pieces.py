@@ -26,6 +26,12 @@ def test_head_and_finish_equal_full_line(spark):
     assert all(r.full == r.split for r in got)
 
 
+def test_lines_are_joined_not_formatted(spark):
+    """A format string is interpreted for every row, which costs more than the rest of rendering."""
+    line = str(spark.createDataFrame([], RECORD).select(render_line())._jdf.queryExecution().optimizedPlan())
+    assert "concat(IbbWifi(" in line and "format_string" not in line
+
+
 def test_instant_of_ignores_session_zone(spark):
     previous = spark.conf.get("spark.sql.session.timeZone")
     try:
