@@ -6,6 +6,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from runtally import fs
 from runtally.functions.lines import finish_line, instant_of, render_line, render_line_head
 from runtally.plans.totals import total_in_arrival_order
 
@@ -32,6 +33,19 @@ def test_lines_are_joined_not_formatted(spark):
     assert "concat(IbbWifi(" in line and "format_string" not in line
 
 
+def test_listing_a_folder_takes_few_calls(spark, tmp_path, monkeypatch):
+    names = [f"bucket=2024-01-01--{i:03d} ş" for i in range(300)]
+    for name in names:
+        (tmp_path / name).mkdir()
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *args, **kwargs: calls.append(args) or send(*args, **kwargs))
+    assert fs.names(spark, str(tmp_path)) == names
+    assert len(calls) < len(names)
+    (tmp_path / "empty").mkdir()
+    assert fs.names(spark, str(tmp_path / "empty")) == fs.names(spark, str(tmp_path / "missing")) == []
+
+
 def test_instant_of_ignores_session_zone(spark):
     previous = spark.conf.get("spark.sql.session.timeZone")
     try:
