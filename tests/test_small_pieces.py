@@ -39,9 +39,10 @@ def test_listing_a_folder_takes_few_calls(spark, tmp_path, monkeypatch):
         (tmp_path / name).mkdir()
     client, calls = spark.sparkContext._gateway._gateway_client, []
     send = client.send_command
-    monkeypatch.setattr(client, "send_command", lambda *args, **kwargs: calls.append(args) or send(*args, **kwargs))
+    monkeypatch.setattr(client, "send_command", lambda *args, **kwargs: calls.append(args[0]) or send(*args, **kwargs))
     assert fs.names(spark, str(tmp_path)) == names
-    assert len(calls) < len(names)
+    # Commands that begin with "m" release objects of earlier tests whenever Python collects them.
+    assert sum(not call.startswith("m\n") for call in calls) < len(names)
     (tmp_path / "empty").mkdir()
     assert fs.names(spark, str(tmp_path / "empty")) == fs.names(spark, str(tmp_path / "missing")) == []
 
